@@ -9,6 +9,7 @@ temporary folder on its own.
 from __future__ import annotations
 
 import hashlib
+import uuid
 import os
 import tempfile
 import zipfile
@@ -71,12 +72,18 @@ def job_output(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably in the shared checkpoint folder.
+    """Materialise ``df`` reliably in shared storage and continue from the stored copy.
 
     Used before iterative work so a lost executor recomputes from stored data,
-    not from the whole plan.
+    not from the whole plan. Uses the session's checkpoint folder; without one,
+    the rows are written as a table under the output root.
     """
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = f"{output_root(spark)}/_lineage/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 _SHIPPED: set[int] = set()
