@@ -1,0 +1,357 @@
+"""Seasonal ARIMA (Box and Jenkins 1970) fitted per series in parallel.
+
+Model, without intercept: phi(B) Phi(B^s) (1-B)^d (1-B^s)^D y_t = theta(B) Theta(B^s) e_t.
+Fit by conditional sum of squares (CSS) with Levenberg-Marquardt steps,
+rejecting steps that leave the stationary / invertible region. Residuals are
+computed in NumPy: the AR side is a short convolution and the MA side an
+FFT convolution with the (decaying) impulse response of 1 / theta(B)Theta(B^s).
+
+Spark's part is the distribution: one task per series (``fit_per_series``)
+or per (series, block of candidate orders) for the order search, so the work
+scales with series x candidates. Each series is aggregated data (one value per
+bucket), so it fits in one task.
+
+AIC = 2 (k + 1) - 2 loglik with the Gaussian CSS likelihood; every candidate
+of a search is scored on the same observations (the first ``condition`` rows
+are conditioned on), so AICs compare across differencing orders.
+"""
+
+from __future__ import annotations
+
+import itertools
+import math
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shopflow.operators.blas import one_blas_thread
+from shopflow.session import ship_package, spread_groups
+
+Z95 = 1.959963984540054
+FFT_MIN = 4096
+MA_ROOT_MARGIN = 1.001
+MIN_FREE_ROWS = 10
+
+
+@dataclass(frozen=True)
+class Order:
+    p: int = 2
+    d: int = 0
+    q: int = 1
+    sp: int = 1
+    sd: int = 0
+    sq: int = 1
+    s: int = 12
+
+    @property
+    def n_params(self) -> int:
+        return self.p + self.q + self.sp + self.sq
+
+    def condition(self) -> int:
+        return self.d + self.s * self.sd + self.p + self.s * self.sp
+
+
+def _poly_mul(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.convolve(a, b)
+
+
+def _lag_poly(coefs, step: int, sign: float) -> np.ndarray:
+    """1 + sign * sum c_i B^(i*step) as a coefficient array."""
+    out = np.zeros(len(coefs) * step + 1)
+    out[0] = 1.0
+    for i, c in enumerate(coefs, start=1):
+        out[i * step] = sign * c
+    return out
+
+
+def _split(params: np.ndarray, o: Order):
+    i = 0
+    ar = params[i:i + o.p]; i += o.p
+    sar = params[i:i + o.sp]; i += o.sp
+    ma = params[i:i + o.q]; i += o.q
+    sma = params[i:i + o.sq]
+    return ar, sar, ma, sma
+
+
+def polynomials(params: np.ndarray, o: Order) -> tuple[np.ndarray, np.ndarray]:
+    """Full AR polynomial A(B) = phi(B) Phi(B^s) and MA polynomial M(B) = theta(B) Theta(B^s)."""
+    ar, sar, ma, sma = _split(params, o)
+    a = _poly_mul(_lag_poly(ar, 1, -1.0), _lag_poly(sar, o.s, -1.0))
+    m = _poly_mul(_lag_poly(ma, 1, 1.0), _lag_poly(sma, o.s, 1.0))
+    return a, m
+
+
+def _roots_ok(poly: np.ndarray, margin: float = 1.0 + 1e-6) -> bool:
+    """True when all roots of the polynomial (in B) lie outside the unit circle."""
+    nz = np.nonzero(poly)[0]
+    if len(nz) <= 1:
+        return True
+    coeffs = poly[: nz[-1] + 1][::-1]
+    roots = np.roots(coeffs)
+    return bool(np.all(np.abs(roots) > margin))
+
+
+def feasible(params: np.ndarray, o: Order) -> bool:
+    ar, sar, ma, sma = _split(params, o)
+    return (_roots_ok(_lag_poly(ar, 1, -1.0)) and _roots_ok(_lag_poly(sar, 1, -1.0))
+            and _roots_ok(_lag_poly(ma, 1, 1.0), MA_ROOT_MARGIN) and _roots_ok(_lag_poly(sma, 1, 1.0), MA_ROOT_MARGIN))
+
+
+def difference(y: np.ndarray, o: Order) -> np.ndarray:
+    """(1-B)^d (1-B^s)^D y, aligned to y (leading entries NaN)."""
+    w = y.astype(np.float64).copy()
+    for _ in range(o.d):
+        w[1:] = w[1:] - w[:-1]
+        w[0] = np.nan
+    for _ in range(o.sd):
+        lagged = np.full_like(w, np.nan)
+        lagged[o.s:] = w[:-o.s]
+        w = w - lagged
+    return w
+
+
+def _impulse(m: np.ndarray, n: int) -> np.ndarray:
+    """First n terms of the impulse response of 1 / M(B) (used for forecast errors)."""
+    h = np.zeros(n)
+    h[0] = 1.0
+    lags = [(j, m[j]) for j in range(1, len(m)) if m[j] != 0.0]
+    for t in range(1, n):
+        h[t] = -sum(c * h[t - j] for j, c in lags if j <= t)
+    return h
+
+
+def residuals(params: np.ndarray, w: np.ndarray, o: Order, start: int) -> np.ndarray:
+    """CSS residuals e_t for t >= start (pre-sample residuals are 0).
+
+    u = A(B) w is a short convolution; e = u / M(B) is a deconvolution done in
+    one FFT of size >= 4 len(u). Invertibility keeps M's roots off the unit
+    circle, so the wrapped-around tail is negligible.
+    """
+    a, m = polynomials(params, o)
+    n = len(w)
+    u = w[start:].copy()
+    for i in range(1, len(a)):
+        if a[i] != 0.0:
+            u += a[i] * w[start - i:n - i]
+    if not np.any(m[1:]):
+        return u
+    size = 1 << int(math.ceil(math.log2(max(len(u) + _decay_lags(m), FFT_MIN))))
+    return np.fft.irfft(np.fft.rfft(u, size) / np.fft.rfft(m, size), size)[: len(u)]
+
+
+def _decay_lags(m: np.ndarray, tol: float = 1e-12, cap: int = 1 << 20) -> int:
+    """Lags after which the impulse response of 1 / M(B) is below ``tol`` (bounded by ``cap``)."""
+    nz = np.nonzero(m)[0]
+    roots = np.roots(m[: nz[-1] + 1][::-1])
+    r = float(np.min(np.abs(roots))) if len(roots) else np.inf
+    if r <= 1.0:
+        return cap
+    return int(min(cap, math.ceil(-math.log(tol) / math.log(r)) + len(m)))
+
+
+def fit_css(y: np.ndarray, o: Order, condition: int | None = None, max_iter: int = 50,
+            tol: float = 1e-8) -> dict:
+    """Fit one series; returns coefficients, sigma2, aic, css, n_used, iterations and status."""
+    y = np.asarray(y, dtype=np.float64)
+    start = max(condition if condition is not None else o.condition(), o.condition())
+    k = o.n_params
+    base = {"order": o, "n_used": 0, "sigma2": None, "aic": None, "css": None, "iterations": 0,
+            "params": np.zeros(k)}
+    if len(y) - start < k + MIN_FREE_ROWS or not np.all(np.isfinite(y)):
+        return {**base, "status": "too_short" if np.all(np.isfinite(y)) else "missing_values"}
+    w = difference(y, o)
+    params = np.zeros(k)
+    try:
+        e = residuals(params, w, o, start)
+        ssr = float(e @ e)
+        lam, it, status = 1e-3, 0, "not_converged"
+        eps = 1e-6
+        for it in range(1, max_iter + 1):
+            jac = np.empty((len(e), k))
+            for i in range(k):
+                step = np.zeros(k)
+                step[i] = eps
+                jac[:, i] = (residuals(params + step, w, o, start) - e) / eps
+            jtj, jte = jac.T @ jac, jac.T @ e
+            improved = False
+            for _ in range(12):
+                delta = np.linalg.solve(jtj + lam * np.diag(np.diag(jtj) + 1e-12), -jte)
+                cand = params + delta
+                if feasible(cand, o):
+                    e_new = residuals(cand, w, o, start)
+                    ssr_new = float(e_new @ e_new)
+                    if np.isfinite(ssr_new) and ssr_new <= ssr:
+                        improved = True
+                        break
+                lam *= 10.0
+            if not improved:
+                status = "ok"
+                break
+            rel = (ssr - ssr_new) / max(ssr, 1e-300)
+            params, e, ssr, lam = cand, e_new, ssr_new, max(lam / 10.0, 1e-12)
+            if rel < tol:
+                status = "ok"
+                break
+    except (np.linalg.LinAlgError, FloatingPointError, ValueError):
+        return {**base, "status": "failed"}
+    n_used = len(e)
+    sigma2 = ssr / n_used
+    if not np.isfinite(sigma2) or sigma2 <= 0:
+        return {**base, "status": "failed", "n_used": n_used}
+    loglik = -0.5 * n_used * (math.log(2 * math.pi * sigma2) + 1.0)
+    return {"order": o, "params": params, "sigma2": sigma2, "css": ssr, "n_used": n_used,
+            "aic": 2.0 * (k + 1) - 2.0 * loglik, "iterations": it, "status": status,
+            "residuals": e, "start": start}
+
+
+def forecast(y: np.ndarray, params: np.ndarray, sigma2: float, o: Order, steps: int,
+             level_z: float = Z95, start: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and variance of the next ``steps`` values after the end of ``y`` (no refit)."""
+    y = np.asarray(y, dtype=np.float64)
+    start = o.condition() if start is None else start
+    a, m = polynomials(params, o)
+    diff = np.array([1.0])
+    for _ in range(o.d):
+        diff = np.convolve(diff, [1.0, -1.0])
+    for _ in range(o.sd):
+        seas = np.zeros(o.s + 1)
+        seas[0], seas[o.s] = 1.0, -1.0
+        diff = np.convolve(diff, seas)
+    full_ar = np.convolve(a, diff)                     # A*(B) = A(B) (1-B)^d (1-B^s)^D
+    w = difference(y, o)
+    e_hist = np.zeros(len(y))
+    if len(y) > start:
+        e_hist[start:] = residuals(params, w, o, start)
+    ext = np.concatenate([y, np.zeros(steps)])
+    e_ext = np.concatenate([e_hist, np.zeros(steps)])
+    n = len(y)
+    for h in range(steps):
+        t = n + h
+        val = 0.0
+        for i in range(1, len(full_ar)):
+            if full_ar[i] != 0.0 and t - i >= 0:
+                val -= full_ar[i] * ext[t - i]
+        for j in range(1, len(m)):
+            if m[j] != 0.0 and t - j < n and t - j >= 0:
+                val += m[j] * e_ext[t - j]
+        ext[t] = val
+    psi = np.zeros(steps)
+    psi[0] = 1.0
+    for t in range(1, steps):
+        acc = m[t] if t < len(m) else 0.0
+        for i in range(1, min(t, len(full_ar) - 1) + 1):
+            acc -= full_ar[i] * psi[t - i]
+        psi[t] = acc
+    var = sigma2 * np.cumsum(psi ** 2)
+    return ext[n:], var
+
+
+# ---- Spark distribution ----------------------------------------------------
+
+FIT_SCHEMA = ("series_key string, p int, d int, q int, sp int, sd int, sq int, s int, status string, "
+              "n_obs int, n_used int, ar array<double>, sar array<double>, ma array<double>, "
+              "sma array<double>, sigma2 double, aic double, css double, iterations int")
+
+
+def _fit_row(key, y, o: Order, condition: int | None) -> dict:
+    res = fit_css(y, o, condition)
+    ar, sar, ma, sma = _split(res["params"], o)
+    return {"series_key": key, "p": o.p, "d": o.d, "q": o.q, "sp": o.sp, "sd": o.sd, "sq": o.sq, "s": o.s,
+            "status": res["status"], "n_obs": len(y), "n_used": res["n_used"],
+            "ar": ar.tolist(), "sar": sar.tolist(), "ma": ma.tolist(), "sma": sma.tolist(),
+            "sigma2": res["sigma2"], "aic": res["aic"], "css": res["css"], "iterations": res["iterations"]}
+
+
+def fit_per_series(series: DataFrame, key: str, time_col: str, value_col: str, order: Order = Order()) -> DataFrame:
+    """One fit per series key (a row per key in FIT_SCHEMA); rows are sorted by time inside each group."""
+    ship_package(series.sparkSession)
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        one_blas_thread()
+        pdf = pdf.sort_values(time_col)
+        return pd.DataFrame([_fit_row(pdf[key].iloc[0], pdf[value_col].to_numpy(np.float64), order, None)])
+
+    rows = series.select(key, time_col, F.col(value_col).cast("double").alias(value_col))
+    n_series = rows.select(key).distinct().count()
+    return spread_groups(rows, [key], n_series).groupBy(key).applyInPandas(fit, FIT_SCHEMA)
+
+
+def order_grid(max_order: int = 2, s: int = 12) -> list[Order]:
+    """All (p,d,q)(P,D,Q,s) with each order in 0..max_order, in lexicographic order."""
+    r = range(max_order + 1)
+    return [Order(p, d, q, sp, sd, sq, s) for p, d, q, sp, sd, sq in itertools.product(r, r, r, r, r, r)]
+
+
+SEARCH_SCHEMA = "candidate int, " + FIT_SCHEMA
+
+
+def search_orders(series: DataFrame, key: str, time_col: str, value_col: str, grid: list[Order],
+                  blocks: int = 64) -> DataFrame:
+    """Fit every candidate order for every series.
+
+    Candidates are cut into ``blocks`` per series; the (small, aggregated)
+    series is copied to each block so (series, block) groups fit in parallel.
+    All candidates condition on the same leading rows, so AICs compare.
+    """
+    ship_package(series.sparkSession)
+    condition = max(o.condition() for o in grid)
+    n_blocks = max(1, min(blocks, len(grid)))
+    grid_rows = [(i, o.p, o.d, o.q, o.sp, o.sd, o.sq, o.s) for i, o in enumerate(grid)]
+
+    def fit_block(pdf: pd.DataFrame) -> pd.DataFrame:
+        one_blas_thread()
+        pdf = pdf.sort_values(time_col)
+        block = int(pdf["_block"].iloc[0])
+        y = pdf[value_col].to_numpy(np.float64)
+        out = []
+        for cand, p, d, q, sp, sd, sq, s in grid_rows:
+            if cand % n_blocks != block:
+                continue
+            row = _fit_row(pdf[key].iloc[0], y, Order(p, d, q, sp, sd, sq, s), condition)
+            out.append({"candidate": cand, **row})
+        return pd.DataFrame(out, columns=[c.split()[0] for c in SEARCH_SCHEMA.split(", ")])
+
+    copies = series.select(key, time_col, F.col(value_col).cast("double").alias(value_col),
+                           F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("_block"))
+    n_series = series.select(key).distinct().count()
+    copies = spread_groups(copies, [key, "_block"], n_series * n_blocks)
+    return copies.groupBy(key, "_block").applyInPandas(fit_block, SEARCH_SCHEMA)
+
+
+FORECAST_SCHEMA = "series_key string, step int, forecast double, variance double, lower double, upper double"
+
+
+def forecast_per_series(series: DataFrame, fits: DataFrame, key: str, time_col: str, value_col: str,
+                        steps_col: str = "steps") -> DataFrame:
+    """Multi-step forecasts with 95% bounds from fitted coefficients, one task per series.
+
+    ``fits`` has FIT_SCHEMA columns plus ``steps`` (the horizon per series).
+    """
+    ship_package(series.sparkSession)
+
+    def run(hist: pd.DataFrame, fit: pd.DataFrame) -> pd.DataFrame:
+        one_blas_thread()
+        cols = [c.split()[0] for c in FORECAST_SCHEMA.split(", ")]
+        if hist.empty or fit.empty or fit["status"].iloc[0] not in ("ok", "not_converged"):
+            return pd.DataFrame(columns=cols)
+        f = fit.iloc[0]
+        o = Order(int(f.p), int(f.d), int(f.q), int(f.sp), int(f.sd), int(f.sq), int(f.s))
+        params = np.concatenate([np.asarray(f.ar, float), np.asarray(f.sar, float),
+                                 np.asarray(f.ma, float), np.asarray(f.sma, float)])
+        y = hist.sort_values(time_col)[value_col].to_numpy(np.float64)
+        steps = int(f[steps_col])
+        if steps <= 0:
+            return pd.DataFrame(columns=cols)
+        mean, var = forecast(y, params, float(f.sigma2), o, steps)
+        sd = np.sqrt(var)
+        return pd.DataFrame({"series_key": f[key], "step": np.arange(1, steps + 1, dtype=np.int32),
+                             "forecast": mean, "variance": var, "lower": mean - Z95 * sd, "upper": mean + Z95 * sd})
+
+    hist = series.select(key, time_col, F.col(value_col).cast("double").alias(value_col))
+    n_series = fits.count()
+    hist = spread_groups(hist, [key], n_series)
+    fits = spread_groups(fits, [key], n_series)
+    return hist.groupBy(key).cogroup(fits.groupBy(key)).applyInPandas(run, FORECAST_SCHEMA)

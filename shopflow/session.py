@@ -26,6 +26,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.executorEnv.OPENBLAS_NUM_THREADS": "1",
 }
 
 
@@ -108,3 +109,14 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def spread_groups(df: DataFrame, cols: list[str], n_groups: int, per_core: int = 4) -> DataFrame:
+    """Range-partition by the group columns so CPU-heavy grouped Python work runs in parallel.
+
+    Adaptive execution would otherwise coalesce a small shuffle (a few
+    aggregated series) into one task and run every group serially. The
+    partition count is the number of groups, capped at ``per_core`` per core.
+    """
+    cap = max(1, per_core * df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartitionByRange(max(1, min(n_groups, cap)), *cols)
