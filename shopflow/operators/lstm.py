@@ -1,0 +1,283 @@
+"""A two-layer LSTM sequence regressor (Hochreiter and Schmidhuber 1997) in NumPy,
+trained data-parallel on Spark.
+
+Network: LSTM(64, full sequence) -> Dropout(0.2) -> LSTM(32) -> Dropout(0.2)
+-> Dense(1), mean squared error, Adam. Gates use sigmoid/tanh; kernels start
+Glorot-uniform, recurrent kernels orthogonal, the forget-gate bias at 1.
+
+Training (:func:`train`): windows are cut into shards of at most
+``shard_rows``. Each epoch every shard runs mini-batch Adam from the current
+weights and optimizer state in an ``applyInPandas`` task; the driver averages
+the results by row count (federated averaging, McMahan et al. 2017). One shard
+is exactly sequential mini-batch training. Weights are small (29,345 numbers),
+so they travel as a broadcast each epoch.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass, field
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shopflow.operators.blas import one_blas_thread
+from shopflow.session import cut_lineage, ship_package, spread_groups
+
+SHAPES = {"W1": (1, 256), "U1": (64, 256), "b1": (256,), "W2": (64, 128), "U2": (32, 128), "b2": (128,),
+          "Wd": (32, 1), "bd": (1,)}
+NAMES = list(SHAPES)
+DTYPE = np.float32        # single precision, as deep-learning frameworks train
+
+
+def _sig(x):
+    return 0.5 * (1.0 + np.tanh(0.5 * x))
+
+
+def init_weights(seed: int) -> dict[str, np.ndarray]:
+    rng = np.random.default_rng(seed)
+
+    def glorot(shape):
+        lim = math.sqrt(6.0 / (shape[0] + shape[1]))
+        return rng.uniform(-lim, lim, size=shape)
+
+    def orthogonal(shape):
+        a = rng.normal(size=(shape[1], shape[0]))
+        q, r = np.linalg.qr(a)
+        q = q * np.sign(np.diag(r))
+        return q.T[: shape[0], : shape[1]]
+
+    w = {"W1": glorot(SHAPES["W1"]), "U1": orthogonal(SHAPES["U1"]), "b1": np.zeros(256),
+         "W2": glorot(SHAPES["W2"]), "U2": orthogonal(SHAPES["U2"]), "b2": np.zeros(128),
+         "Wd": glorot(SHAPES["Wd"]), "bd": np.zeros(1)}
+    w["b1"][64:128] = 1.0
+    w["b2"][32:64] = 1.0
+    return {k: v.astype(DTYPE) for k, v in w.items()}
+
+
+def flatten(w: dict[str, np.ndarray]) -> np.ndarray:
+    return np.concatenate([w[n].reshape(-1) for n in NAMES]).astype(DTYPE)
+
+
+def unflatten(v: np.ndarray) -> dict[str, np.ndarray]:
+    out, i = {}, 0
+    for n in NAMES:
+        size = int(np.prod(SHAPES[n]))
+        out[n] = np.asarray(v[i:i + size], dtype=DTYPE).reshape(SHAPES[n])
+        i += size
+    return out
+
+
+def _lstm_forward(x, W, U, b, hidden):
+    batch, steps, _ = x.shape
+    x = x.astype(DTYPE, copy=False)
+    xw = x @ W + b                       # input projections of all steps at once
+    h = np.zeros((batch, hidden), DTYPE)
+    c = np.zeros((batch, hidden), DTYPE)
+    outs = np.empty((batch, steps, hidden), DTYPE)
+    h_prev = np.empty((steps, batch, hidden), DTYPE)
+    c_prev = np.empty((steps, batch, hidden), DTYPE)
+    gates = np.empty((steps, batch, 4 * hidden), DTYPE)
+    tcs = np.empty((steps, batch, hidden), DTYPE)
+    for t in range(steps):
+        z = xw[:, t] + h @ U
+        act = gates[t]
+        act[:, :2 * hidden] = _sig(z[:, :2 * hidden])
+        act[:, 2 * hidden:3 * hidden] = np.tanh(z[:, 2 * hidden:3 * hidden])
+        act[:, 3 * hidden:] = _sig(z[:, 3 * hidden:])
+        i, f, g, o = (act[:, :hidden], act[:, hidden:2 * hidden],
+                      act[:, 2 * hidden:3 * hidden], act[:, 3 * hidden:])
+        h_prev[t], c_prev[t] = h, c
+        c = f * c + i * g
+        tcs[t] = np.tanh(c)
+        h = o * tcs[t]
+        outs[:, t] = h
+    return outs, (x, h_prev, c_prev, gates, tcs)
+
+
+def _lstm_backward(d_out, cache, W, U):
+    x, h_prev, c_prev, gates, tcs = cache
+    batch, steps, hidden = d_out.shape
+    dz_all = np.empty((steps, batch, 4 * hidden), DTYPE)
+    dh_next, dc_next = np.zeros((batch, hidden), DTYPE), np.zeros((batch, hidden), DTYPE)
+    for t in range(steps - 1, -1, -1):
+        act, tc = gates[t], tcs[t]
+        i, f, g, o = (act[:, :hidden], act[:, hidden:2 * hidden],
+                      act[:, 2 * hidden:3 * hidden], act[:, 3 * hidden:])
+        dh = d_out[:, t] + dh_next
+        dc = dh * o * (1.0 - tc * tc) + dc_next
+        dz = dz_all[t]
+        dz[:, :hidden] = dc * g * i * (1.0 - i)
+        dz[:, hidden:2 * hidden] = dc * c_prev[t] * f * (1.0 - f)
+        dz[:, 2 * hidden:3 * hidden] = dc * i * (1.0 - g * g)
+        dz[:, 3 * hidden:] = dh * tc * o * (1.0 - o)
+        dh_next = dz @ U.T
+        dc_next = dc * f
+    flat_dz = dz_all.reshape(steps * batch, 4 * hidden)
+    xs = np.transpose(x, (1, 0, 2)).reshape(steps * batch, -1)
+    dW = xs.T @ flat_dz
+    dU = h_prev.reshape(steps * batch, hidden).T @ flat_dz
+    db = flat_dz.sum(axis=0)
+    dx = np.transpose((dz_all @ W.T), (1, 0, 2))
+    return dx, dW, dU, db
+
+
+def predict(w: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
+    """One-step predictions for windows x of shape (n, T) (no dropout)."""
+    if len(x) == 0:
+        return np.zeros(0)
+    h1, _ = _lstm_forward(x[:, :, None], w["W1"], w["U1"], w["b1"], 64)
+    h2, _ = _lstm_forward(h1, w["W2"], w["U2"], w["b2"], 32)
+    return (h2[:, -1] @ w["Wd"] + w["bd"])[:, 0].astype(np.float64)
+
+
+def loss_and_grads(w, x, y, rng=None, dropout: float = 0.2):
+    """Mean squared error and gradients for a batch (dropout active when ``rng`` is given)."""
+    batch, steps = x.shape
+    h1, c1 = _lstm_forward(x[:, :, None], w["W1"], w["U1"], w["b1"], 64)
+    keep = 1.0 - dropout
+    m1 = ((rng.random(h1.shape) < keep) / keep).astype(DTYPE) if rng is not None else np.ones_like(h1)
+    a1 = h1 * m1
+    h2, c2 = _lstm_forward(a1, w["W2"], w["U2"], w["b2"], 32)
+    last = h2[:, -1]
+    m2 = ((rng.random(last.shape) < keep) / keep).astype(DTYPE) if rng is not None else np.ones_like(last)
+    a2 = last * m2
+    pred = a2 @ w["Wd"] + w["bd"]
+    err = pred[:, 0] - y.astype(DTYPE)
+    loss = float(np.mean(err.astype(np.float64) ** 2))
+    dpred = (DTYPE(2.0 / batch) * err[:, None]).astype(DTYPE)
+    grads = {"Wd": a2.T @ dpred, "bd": dpred.sum(axis=0)}
+    d_h2 = np.zeros_like(h2)
+    d_h2[:, -1] = (dpred @ w["Wd"].T) * m2
+    d_a1, grads["W2"], grads["U2"], grads["b2"] = _lstm_backward(d_h2, c2, w["W2"], w["U2"])
+    _, grads["W1"], grads["U1"], grads["b1"] = _lstm_backward(d_a1 * m1, c1, w["W1"], w["U1"])
+    return loss, grads
+
+
+@dataclass
+class AdamState:
+    lr: float = 1e-4
+    beta1: float = 0.9
+    beta2: float = 0.999
+    eps: float = 1e-7
+    t: int = 0
+    m: np.ndarray | None = None
+    v: np.ndarray | None = None
+
+
+def run_epoch(wvec: np.ndarray, state: AdamState, x: np.ndarray, y: np.ndarray, batch: int,
+              seed: int) -> tuple[np.ndarray, AdamState, float]:
+    """One pass of shuffled mini-batch Adam over (x, y); returns weights, state, mean batch loss."""
+    rng = np.random.default_rng(seed)
+    m = state.m if state.m is not None else np.zeros_like(wvec)
+    v = state.v if state.v is not None else np.zeros_like(wvec)
+    t, losses = state.t, []
+    order = rng.permutation(len(x))
+    for lo in range(0, len(x), batch):
+        idx = order[lo:lo + batch]
+        loss, grads = loss_and_grads(unflatten(wvec), x[idx], y[idx], rng)
+        g = flatten(grads)
+        t += 1
+        m = state.beta1 * m + (1 - state.beta1) * g
+        v = state.beta2 * v + (1 - state.beta2) * g * g
+        alpha = state.lr * math.sqrt(1 - state.beta2 ** t) / (1 - state.beta1 ** t)
+        wvec = wvec - alpha * m / (np.sqrt(v) + state.eps)
+        losses.append(loss)
+    return wvec, AdamState(state.lr, state.beta1, state.beta2, state.eps, t, m, v), \
+        float(np.mean(losses)) if losses else float("nan")
+
+
+@dataclass
+class TrainResult:
+    weights: dict[str, np.ndarray]
+    history: list[tuple[int, float, float | None]] = field(default_factory=list)
+
+
+def _stack(col) -> np.ndarray:
+    return np.array([np.asarray(v, dtype=np.float64) for v in col]) if len(col) else np.zeros((0, 12))
+
+
+def train(train_windows: DataFrame, val_windows: DataFrame | None, epochs: int = 40, batch: int = 32,
+          lr: float = 1e-4, seed: int = 0, shard_rows: int = 2048, max_shards: int = 64) -> TrainResult:
+    """Data-parallel training on (x array<double>, y double) windows; losses per epoch."""
+    spark = train_windows.sparkSession
+    ship_package(spark)
+    sc = spark.sparkContext
+    n = train_windows.count()
+    shards = max(1, min(max_shards, math.ceil(n / shard_rows)))
+    data = train_windows.select("x", "y", F.pmod(F.xxhash64("x", "y", F.monotonically_increasing_id()),
+                                                 F.lit(shards)).alias("_shard"))
+    data = cut_lineage(spread_groups(data, ["_shard"], shards))
+    val = cut_lineage(val_windows.select("x", "y")) if val_windows is not None else None
+
+    wvec = flatten(init_weights(seed))
+    state = AdamState(lr=lr)
+    history = []
+    for epoch in range(1, epochs + 1):
+        bw = sc.broadcast((wvec, state))
+        shard_epoch = _shard_epoch_fn(bw, epoch, batch, seed)
+        parts = data.groupBy("_shard").applyInPandas(
+            shard_epoch, "n long, t long, loss double, w array<double>, m array<double>, v array<double>").collect()
+        total = sum(p["n"] for p in parts)
+        wvec = sum(np.asarray(p["w"]) * p["n"] for p in parts) / total
+        mvec = sum(np.asarray(p["m"]) * p["n"] for p in parts) / total
+        vvec = sum(np.asarray(p["v"]) * p["n"] for p in parts) / total
+        steps = max(p["t"] for p in parts)
+        state = AdamState(lr, state.beta1, state.beta2, state.eps, steps, mvec, vvec)
+        train_loss = sum(p["loss"] * p["n"] for p in parts) / total
+        val_loss = evaluate(val, unflatten(wvec)) if val is not None else None
+        history.append((epoch, float(train_loss), val_loss))
+        bw.unpersist()
+    return TrainResult(unflatten(wvec), history)
+
+
+def _shard_epoch_fn(bw, epoch: int, batch: int, seed: int):
+    """The per-shard epoch task: Adam over the shard's windows from the broadcast state."""
+    def shard_epoch(pdf: pd.DataFrame) -> pd.DataFrame:
+        one_blas_thread()
+        w0, st = bw.value
+        shard = int(pdf["_shard"].iloc[0])
+        pdf = pdf.sort_values("y", kind="stable")
+        x, y = _stack(pdf["x"]), pdf["y"].to_numpy(np.float64)
+        w1, st1, loss = run_epoch(w0, st, x, y, batch, seed * 1_000_003 + epoch * 1009 + shard)
+        return pd.DataFrame({"n": [len(pdf)], "t": [st1.t], "loss": [loss], "w": [w1.tolist()],
+                             "m": [st1.m.tolist()], "v": [st1.v.tolist()]})
+    return shard_epoch
+
+
+def predict_column(w: dict[str, np.ndarray]):
+    """A pandas UDF mapping window arrays to one-step predictions."""
+    flat = flatten(w)
+
+    @F.pandas_udf("double")
+    def _predict(x: pd.Series) -> pd.Series:
+        one_blas_thread()
+        return pd.Series(predict(unflatten(flat), _stack(x)))
+
+    return _predict
+
+
+def evaluate(windows: DataFrame, w: dict[str, np.ndarray]) -> float | None:
+    """Mean squared error of one-step predictions over (x, y) windows."""
+    pred = predict_column(w)(F.col("x"))
+    row = windows.select(((pred - F.col("y")) ** 2).alias("se")).agg(F.avg("se").alias("mse")).first()
+    return None if row is None or row["mse"] is None else float(row["mse"])
+
+
+def recursive_forecast(w: dict[str, np.ndarray], seeds: np.ndarray, steps: int) -> np.ndarray:
+    """Feed each prediction back into the window; seeds (n, T) -> forecasts (n, steps)."""
+    window = np.array(seeds, dtype=np.float64)
+    out = np.empty((len(window), steps))
+    for k in range(steps):
+        nxt = predict(w, window)
+        out[:, k] = nxt
+        window = np.concatenate([window[:, 1:], nxt[:, None]], axis=1)
+    return out
+
+
+def weights_table(spark, w: dict[str, np.ndarray]) -> DataFrame:
+    """Weights as rows (name, shape, values) for storage."""
+    rows = [(n, list(SHAPES[n]), w[n].reshape(-1).tolist()) for n in NAMES]
+    return spark.createDataFrame(rows, "name string, shape array<int>, values array<double>")

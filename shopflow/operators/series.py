@@ -91,16 +91,18 @@ def minmax_inverse(df: DataFrame, stats: DataFrame, scaled_col: str, keys: Seque
 
 
 def sliding_windows(df: DataFrame, value_col: str, order_col: str, keys: Sequence[str],
-                    length: int = 12, x_col: str = "x", y_col: str = "y") -> DataFrame:
+                    length: int = 12, x_col: str = "x", y_col: str = "y",
+                    keep: Sequence[str] = ()) -> DataFrame:
     """Pair each value with the ``length`` values before it (oldest first).
 
     Counts rows, not time; a series of N rows gives max(N - length, 0) rows.
+    ``keep`` names extra columns of the target row to carry along.
     """
     w = Window.partitionBy(*_cols(keys)).orderBy(order_col).rowsBetween(-length, -1)
     framed = df.withColumn(x_col, F.collect_list(F.col(value_col).cast("double")).over(w))
     return (framed.where(F.size(x_col) == length)
             .select(*_cols(keys), F.col(order_col), F.col(x_col),
-                    F.col(value_col).cast("double").alias(y_col)))
+                    F.col(value_col).cast("double").alias(y_col), *_cols(keep)))
 
 
 def chronological_split(df: DataFrame, order_col: str, keys: Sequence[str], train: float = 0.8,

@@ -7,6 +7,8 @@ gap-free; or, for prices, mean price per distinct event time.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -122,3 +124,124 @@ def forecast_price_sarima(spark: SparkSession, data_dir: str) -> DataFrame:
     errors = forecast_errors(fc, "actual", "forecast", [SERIES_KEY])
     write_parquet(errors, job_output(spark, data_dir, "price_forecast_errors"))
     return fc
+
+
+# ---- LSTM purchase forecast --------------------------------------------------
+
+WINDOW = 12
+HORIZON = 288
+EPOCHS = 40
+
+
+def lstm_windows(dense: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Scaled 12-step windows with the role of their target row, and the per-series scaler.
+
+    Roles split each series in time order (train / validation / test); the
+    min-max scaler is fitted on training and validation rows only.
+    """
+    split = series.chronological_split(dense, "interval_start", [SERIES_KEY], TRAIN_SHARE, TRAIN_SHARE)
+    stats = series.minmax_fit(split.where(F.col("role") != "test"), "purchase", [SERIES_KEY])
+    scaled = series.minmax_apply(split, stats, "purchase", [SERIES_KEY])
+    windows = series.sliding_windows(scaled, "scaled", "interval_start", [SERIES_KEY], WINDOW,
+                                     keep=["role", "purchase"])
+    return windows, stats
+
+
+def _train_lstm(windows: DataFrame, epochs: int = EPOCHS):
+    from shopflow.operators import lstm
+    return lstm.train(windows.where(F.col("role") == "train"), windows.where(F.col("role") == "validation"),
+                      epochs=epochs, batch=32, lr=1e-4, seed=0)
+
+
+def _store_weights(spark: SparkSession, data_dir: str, name: str, weights) -> None:
+    from shopflow.operators import lstm
+    lstm.weights_table(spark, weights).coalesce(1).write.mode("overwrite").parquet(job_output(spark, data_dir, name))
+
+
+def lstm_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the two-layer LSTM on 12-step windows of the stored series; losses per epoch."""
+    from shopflow.plans.counts import dense_purchases
+    windows, _ = lstm_windows(dense_purchases(spark, data_dir))
+    result = _train_lstm(windows)
+    _store_weights(spark, data_dir, "lstm_weights", result.weights)
+    return spark.createDataFrame(result.history, "epoch int, loss double, val_loss double")
+
+
+def _predictions(windows: DataFrame, stats: DataFrame, weights) -> DataFrame:
+    from shopflow.operators import lstm
+    test = windows.where(F.col("role") == "test").join(stats, on=SERIES_KEY, how="inner")
+    pred = lstm.predict_column(weights)(F.col("x"))
+    span = (F.col("max") - F.col("min")).cast("double")
+    return test.select(SERIES_KEY, "interval_start", F.col("purchase").cast("double").alias("actual"),
+                       (pred * span + F.col("min")).alias("predicted"))
+
+
+def lstm_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-step predictions from each test window of true values, in purchase counts."""
+    from shopflow.plans.counts import dense_purchases
+    windows, stats = lstm_windows(dense_purchases(spark, data_dir))
+    result = _train_lstm(windows)
+    return _predictions(windows, stats, result.weights)
+
+
+def _recursive(dense: DataFrame, stats: DataFrame, weights, steps: int = HORIZON) -> DataFrame:
+    """Per series: seed with its last 12 scaled values, forecast ``steps`` buckets, unscale, timestamp."""
+    from shopflow.operators import lstm
+    from shopflow.operators.blas import one_blas_thread
+    scaled = series.minmax_apply(dense, stats, "purchase", [SERIES_KEY])
+    tail = series.tail_n(scaled, "interval_start", [SERIES_KEY], WINDOW)
+    seeds = tail.groupBy(SERIES_KEY).agg(
+        F.array_sort(F.collect_list(F.struct("interval_start", "scaled"))).alias("_w"),
+        F.max("interval_start").alias("last"), F.first("min").alias("min"), F.first("max").alias("max"))
+    seeds = seeds.where(F.size("_w") == WINDOW).select(
+        SERIES_KEY, "last", "min", "max", F.transform("_w", lambda e: e["scaled"]).alias("seed"))
+    flat = lstm.flatten(weights)
+
+    def run(batches):
+        one_blas_thread()
+        w = lstm.unflatten(flat)
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            fc = lstm.recursive_forecast(w, np.array([np.asarray(s, float) for s in pdf["seed"]]), steps)
+            yield pd.DataFrame({SERIES_KEY: pdf[SERIES_KEY], "last": pdf["last"], "min": pdf["min"],
+                                "max": pdf["max"], "path": list(fc)})
+
+    paths = seeds.mapInPandas(run, f"{SERIES_KEY} string, last timestamp_ntz, min bigint, max bigint, "
+                                   "path array<double>")
+    out = paths.select(SERIES_KEY, "last", "min", "max", F.posexplode("path").alias("step0", "v"))
+    span = (F.col("max") - F.col("min")).cast("double")
+    return out.select(SERIES_KEY, (F.col("step0") + 1).cast("int").alias("step"),
+                      F.timestamp_add("MINUTE", (F.col("step0") + 1) * 5, F.col("last")).alias("interval_start"),
+                      (F.col("v") * span + F.col("min")).alias("predicted_purchases"))
+
+
+def lstm_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recursive 288-step purchase forecast per stored series, unscaled and 5 minutes apart."""
+    from shopflow.plans.counts import dense_purchases
+    dense = dense_purchases(spark, data_dir)
+    windows, stats = lstm_windows(dense)
+    result = _train_lstm(windows)
+    return _recursive(dense, stats, result.weights)
+
+
+def forecast_purchases_lstm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagship: counts (history plus new events) -> scale -> windows -> split -> LSTM ->
+    hold-out errors -> recursive 288-step forecast, written out as CSV.
+
+    Returns the forecast; hold-out errors and per-epoch losses are stored beside it.
+    """
+    from shopflow.sources.sinks import write_csv
+    dense = count_history(spark, data_dir).select(SERIES_KEY, "interval_start", "purchase")
+    dense = write_parquet(dense, job_output(spark, data_dir, "purchase_series"))
+    windows, stats = lstm_windows(dense)
+    result = _train_lstm(windows)
+    _store_weights(spark, data_dir, "purchase_lstm_weights", result.weights)
+    spark.createDataFrame(result.history, "epoch int, loss double, val_loss double") \
+        .coalesce(1).write.mode("overwrite").parquet(job_output(spark, data_dir, "purchase_lstm_history"))
+    errors = forecast_errors(_predictions(windows, stats, result.weights), "actual", "predicted", [SERIES_KEY])
+    write_parquet(errors, job_output(spark, data_dir, "purchase_lstm_errors"))
+    fc = write_parquet(_recursive(dense, stats, result.weights), job_output(spark, data_dir, "purchase_forecast"))
+    write_csv(fc.select(SERIES_KEY, F.col("interval_start").alias("timestamp"), "predicted_purchases"),
+              job_output(spark, data_dir, "purchase_forecast_csv"))
+    return fc
