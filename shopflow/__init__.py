@@ -6,4 +6,4 @@ series, building model features, scoring a stored kernel classifier, and
 fitting per-series forecasting models in parallel.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -68,9 +68,14 @@ def score_requests(requests: DataFrame, model: RbfModel) -> DataFrame:
          .when(F.coalesce(F.col("_all_valid"), F.lit(True)) == F.lit(False), F.lit(BAD_ITEM)).alias("error"))
 
 
+def response_column() -> F.Column:
+    """The JSON reply {"predictions": [...]} of a scored request."""
+    return F.to_json(F.struct(F.col("predictions")))
+
+
 def response_json(scored: DataFrame) -> DataFrame:
-    """(request_id, response) with the JSON reply {"predictions": [...]} of each request."""
-    return scored.select("request_id", F.to_json(F.struct(F.col("predictions"))).alias("response"))
+    """(request_id, response) with the JSON reply of each request."""
+    return scored.select("request_id", response_column().alias("response"))
 
 
 def score_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,8 @@ import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopflow import __version__
+
 OUTPUT_DIR_CONF = "spark.shopflow.outputDir"
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
@@ -50,14 +52,18 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Root folder for tables written by the jobs."""
+    """Root folder for tables and stream checkpoints written by the jobs.
+
+    The package version is part of the path: a stream checkpoint belongs to
+    one version of its query, so changed job logic starts from a fresh one.
+    """
     value = spark.conf.get(OUTPUT_DIR_CONF, None)
     if value:
-        return value.rstrip("/")
-    chk = checkpoint_dir(spark)
-    if chk:
-        return chk.rstrip("/") + "/shopflow-output"
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/shopflow-output"
+        base = value.rstrip("/")
+    else:
+        chk = checkpoint_dir(spark)
+        base = (chk or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/") + "/shopflow-output"
+    return f"{base}/v{__version__}"
 
 
 def dataset_tag(data_dir: str) -> str:

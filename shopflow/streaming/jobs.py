@@ -9,11 +9,12 @@ Pass ``{"processingTime": "1 minute"}`` to run continuously.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from shopflow.operators.kernel_model import RbfModel
 from shopflow.operators.series import bucket_counts
-from shopflow.plans.scoring import response_json, score_requests
+from shopflow.plans.scoring import response_column, score_requests
 from shopflow.session import job_output
 from shopflow.sources.events import CLEAN_COLUMNS, RAW_EVENT_SCHEMA, clean_events, quarantined_events
 from shopflow.sources.tables import SCORING_REQUESTS_SCHEMA
@@ -85,27 +86,36 @@ def stream_bucket_counts(spark: SparkSession, data_dir: str, trigger: dict = AVA
     return spark.read.parquet(f"{base}/counts")
 
 
+def _answered_before(spark: SparkSession, out_path: str, batch_id: int) -> DataFrame | None:
+    """Request ids answered by earlier micro-batches (None before the first commit)."""
+    try:
+        done = spark.read.parquet(out_path)
+    except AnalysisException:
+        return None
+    return done.where(F.col("batch_id") < batch_id).select("request_id")
+
+
 def score_stream(requests: DataFrame, model: RbfModel, out_path: str, checkpoint: str,
-                 trigger: dict = AVAILABLE_NOW, retry_window: str | None = None) -> None:
+                 trigger: dict = AVAILABLE_NOW) -> None:
     """Score requests as they arrive, answering each request id once.
 
-    Retries are removed by streaming de-duplication on request_id (bounded
-    by ``retry_window`` on received_at when given). Each micro-batch is
-    scored as a batch and written to its own ``batch_id`` partition with
-    dynamic overwrite, so a replayed batch replaces its own output.
+    Each micro-batch answers its requests as the batch scorer does (a retried
+    id is answered from its earliest copy), skips ids answered by earlier
+    micro-batches, and writes to its own ``batch_id`` partition with dynamic
+    overwrite - so a replayed batch after a restart replaces its own output
+    and nothing is answered twice.
     """
-    if retry_window:
-        unique = requests.withWatermark("received_at", retry_window).dropDuplicatesWithinWatermark(["request_id"])
-    else:
-        unique = requests.dropDuplicates(["request_id"])
+    spark = requests.sparkSession
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        scored = score_requests(batch, model)
-        replies = scored.join(response_json(scored), on="request_id").withColumn("batch_id", F.lit(batch_id))
+        answered = _answered_before(spark, out_path, batch_id)
+        fresh = batch if answered is None else batch.join(answered, on="request_id", how="left_anti")
+        scored = score_requests(fresh, model)
+        replies = scored.withColumn("response", response_column()).withColumn("batch_id", F.lit(batch_id))
         (replies.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(out_path))
 
-    _run(unique.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint), trigger)
+    _run(requests.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint), trigger)
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str, trigger: dict = AVAILABLE_NOW) -> DataFrame:
