@@ -7,7 +7,7 @@ Glorot-uniform, recurrent kernels orthogonal, the forget-gate bias at 1.
 
 Training (:func:`train`): windows are cut into shards of at most
 ``shard_rows``. Each epoch every shard runs mini-batch Adam from the current
-weights and optimizer state in an ``applyInPandas`` task; the driver averages
+weights and optimizer state in a ``mapInPandas`` task over its stored partition; the driver averages
 the results by row count (federated averaging, McMahan et al. 2017). One shard
 is exactly sequential mini-batch training. Weights are small (29,345 numbers),
 so they travel as a broadcast each epoch.
@@ -207,43 +207,79 @@ def train(train_windows: DataFrame, val_windows: DataFrame | None, epochs: int =
     sc = spark.sparkContext
     n = train_windows.count()
     shards = max(1, min(max_shards, math.ceil(n / shard_rows)))
-    data = train_windows.select("x", "y", F.pmod(F.xxhash64("x", "y", F.monotonically_increasing_id()),
-                                                 F.lit(shards)).alias("_shard"))
+    parts = [train_windows.select("x", "y", F.lit(False).alias("_val"))]
+    if val_windows is not None:
+        parts.append(val_windows.select("x", "y", F.lit(True).alias("_val")))
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    data = rows.withColumn("_shard", F.pmod(F.xxhash64("x", "y"), F.lit(shards)))
     data = cut_lineage(spread_groups(data, ["_shard"], shards))
-    val = cut_lineage(val_windows.select("x", "y")) if val_windows is not None else None
 
     wvec = flatten(init_weights(seed))
     state = AdamState(lr=lr)
-    history = []
-    for epoch in range(1, epochs + 1):
+    history: list[tuple[int, float, float | None]] = []
+    schema = ("n long, t long, loss double, val_sse double, val_n long, "
+              "w array<double>, m array<double>, v array<double>")
+    for epoch in range(1, epochs + 2):
+        train_now = epoch <= epochs
         bw = sc.broadcast((wvec, state))
-        shard_epoch = _shard_epoch_fn(bw, epoch, batch, seed)
-        parts = data.groupBy("_shard").applyInPandas(
-            shard_epoch, "n long, t long, loss double, w array<double>, m array<double>, v array<double>").collect()
-        total = sum(p["n"] for p in parts)
-        wvec = sum(np.asarray(p["w"]) * p["n"] for p in parts) / total
-        mvec = sum(np.asarray(p["m"]) * p["n"] for p in parts) / total
-        vvec = sum(np.asarray(p["v"]) * p["n"] for p in parts) / total
-        steps = max(p["t"] for p in parts)
-        state = AdamState(lr, state.beta1, state.beta2, state.eps, steps, mvec, vvec)
-        train_loss = sum(p["loss"] * p["n"] for p in parts) / total
-        val_loss = evaluate(val, unflatten(wvec)) if val is not None else None
-        history.append((epoch, float(train_loss), val_loss))
+        out = data.mapInPandas(_partition_epoch_fn(bw, epoch, batch, seed, train_now), schema).collect()
         bw.unpersist()
+        val_n = sum(p["val_n"] for p in out)
+        if epoch > 1 and history:
+            # validation of the weights this epoch started from (the previous epoch's result)
+            prev = history[-1]
+            history[-1] = (prev[0], prev[1], sum(p["val_sse"] for p in out) / val_n if val_n else None)
+        if not train_now:
+            break
+        total = sum(p["n"] for p in out)
+        if total == 0:
+            break
+        wvec = sum(np.asarray(p["w"]) * p["n"] for p in out if p["n"]) / total
+        mvec = sum(np.asarray(p["m"]) * p["n"] for p in out if p["n"]) / total
+        vvec = sum(np.asarray(p["v"]) * p["n"] for p in out if p["n"]) / total
+        state = AdamState(lr, state.beta1, state.beta2, state.eps, max(p["t"] for p in out), mvec, vvec)
+        history.append((epoch, float(sum(p["loss"] * p["n"] for p in out if p["n"]) / total), None))
     return TrainResult(unflatten(wvec), history)
 
 
-def _shard_epoch_fn(bw, epoch: int, batch: int, seed: int):
-    """The per-shard epoch task: Adam over the shard's windows from the broadcast state."""
+def _partition_epoch_fn(bw, epoch: int, batch: int, seed: int, train_now: bool):
+    """Runs the shard task for every shard present in a partition (normally exactly one).
+
+    Shards are range-partitioned once and stored, so epochs read them in
+    place: no shuffle per epoch, and one task per shard.
+    """
+    per_shard = _shard_epoch_fn(bw, epoch, batch, seed, train_now)
+
+    def run(batches):
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        part = pd.concat(frames, ignore_index=True)
+        for _, shard in part.groupby("_shard", sort=True):
+            yield per_shard(shard)
+    return run
+
+
+def _shard_epoch_fn(bw, epoch: int, batch: int, seed: int, train_now: bool):
+    """Per-shard task: score the shard's validation rows with the incoming weights,
+    then (unless only validating) run one Adam epoch over its training rows."""
     def shard_epoch(pdf: pd.DataFrame) -> pd.DataFrame:
         one_blas_thread()
         w0, st = bw.value
         shard = int(pdf["_shard"].iloc[0])
-        pdf = pdf.sort_values("y", kind="stable")
-        x, y = _stack(pdf["x"]), pdf["y"].to_numpy(np.float64)
+        val = pdf[pdf["_val"]]
+        val_sse = 0.0
+        if len(val):
+            err = predict(unflatten(w0), _stack(val["x"])) - val["y"].to_numpy(np.float64)
+            val_sse = float(err @ err)
+        train_rows = pdf[~pdf["_val"]].sort_values("y", kind="stable")
+        if not train_now or train_rows.empty:
+            return pd.DataFrame({"n": [0], "t": [st.t], "loss": [0.0], "val_sse": [val_sse], "val_n": [len(val)],
+                                 "w": [[]], "m": [[]], "v": [[]]})
+        x, y = _stack(train_rows["x"]), train_rows["y"].to_numpy(np.float64)
         w1, st1, loss = run_epoch(w0, st, x, y, batch, seed * 1_000_003 + epoch * 1009 + shard)
-        return pd.DataFrame({"n": [len(pdf)], "t": [st1.t], "loss": [loss], "w": [w1.tolist()],
-                             "m": [st1.m.tolist()], "v": [st1.v.tolist()]})
+        return pd.DataFrame({"n": [len(train_rows)], "t": [st1.t], "loss": [loss], "val_sse": [val_sse],
+                             "val_n": [len(val)], "w": [w1.tolist()], "m": [st1.m.tolist()], "v": [st1.v.tolist()]})
     return shard_epoch
 
 
