@@ -99,9 +99,13 @@ def top_k_values(df: DataFrame, col: str, k: int = 10, count_col: str = "n") ->
 
 
 def filter_top_k(df: DataFrame, col: str, k: int = 10) -> DataFrame:
-    """Rows whose value is among the k most frequent; the list has at most k rows, so it is broadcast."""
-    top = top_k_values(df, col, k).select(col)
-    return df.join(F.broadcast(top), on=col, how="left_semi")
+    """Rows whose value is among the k most frequent.
+
+    The list holds at most k values, so it is computed once and applied as an
+    ``isin`` filter, which later scans can push down instead of re-deriving it.
+    """
+    top = [r[col] for r in top_k_values(df, col, k).select(col).collect()]
+    return df.where(F.col(col).isin(top)) if top else df.limit(0)
 
 
 def crosstab_top_k(df: DataFrame, row_col: str, col: str, k: int = 10,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopflow.functions.text import fill_unknown
 from shopflow.functions.time import floor_hours, time_spine
 from shopflow.operators import profile
-from shopflow.operators.series import interpolate_linear
+from shopflow.operators.series import interpolate_linear, mean_by_time
 from shopflow.plans.sql import with_clean
 from shopflow.sources.events import EVENT_COLUMNS, load_clean_events, load_raw_events
 
@@ -234,10 +234,8 @@ PRICE_BOX_BY_TOP_BRAND_SQL = with_clean(_box_sql(
 
 def mean_price_by_hour_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean price per one-hour bucket over the whole span, a regular price series."""
-    ev = load_clean_events(spark, data_dir)
-    return ev.groupBy(floor_hours("event_time").alias("bucket")).agg(
-        F.avg("price").alias("price"), F.count("price").cast("bigint").alias("n_prices"),
-        F.count(F.lit(1)).cast("bigint").alias("n_events"))
+    means = mean_by_time(load_clean_events(spark, data_dir), "event_time", "price", (), 60)
+    return means.select("bucket", "price", F.col("n_values").alias("n_prices"), F.col("n_rows").alias("n_events"))
 
 
 MEAN_PRICE_BY_HOUR_BUCKET_SQL = with_clean("""

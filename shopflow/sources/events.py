@@ -74,3 +74,9 @@ def load_clean_events(spark: SparkSession, data_dir: str, row_id: bool = False)
 
 def load_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw_events(spark, table_path(data_dir, "store_events"))
+
+
+def read_events_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Scan a headered raw-event CSV export with the declared schema (no inference)."""
+    return (spark.read.schema(RAW_EVENT_SCHEMA).option("header", True).option("mode", "PERMISSIVE")
+            .option("escape", '"').csv(path))
