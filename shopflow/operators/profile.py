@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopflow.operators.ordering import exact_quantiles
+
 
 def _scalar_row(df: DataFrame) -> dict:
     """Collect a one-row aggregate (a bounded result) as a dict."""
@@ -48,17 +50,20 @@ def _unpivot(df: DataFrame, cols: Sequence[str], value_type: str) -> DataFrame:
 
 
 def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """count, mean, sample std, min, exact interpolated quartiles and max per column."""
+    """count, mean, sample std, min, exact interpolated quartiles and max per column.
+
+    Quartiles come from :func:`exact_quantiles`, which never gathers a
+    column's values into one task.
+    """
     long = _unpivot(df, cols, "double").where(F.col("value").isNotNull())
-    q = F.percentile(F.col("value"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    out = long.groupBy("column_name").agg(
+    moments = long.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
-        q.alias("_q"), F.max("value").alias("max"))
+        F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
+    quart = exact_quantiles(long, "column_name", "value", [0.25, 0.5, 0.75])
+    out = moments.join(quart.drop("n"), on="column_name", how="inner")
     return out.select("column_name", F.col("count").cast("bigint"), "mean",
                       F.when(F.col("count") >= 2, F.col("std")).alias("std"), "min",
-                      F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"),
-                      F.col("_q")[2].alias("q75"), "max")
+                      F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75"), "max")
 
 
 def describe_categorical(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -184,13 +189,13 @@ def kde(df: DataFrame, col: str, points: int = 200, bins: int = 50) -> DataFrame
 def box_stats(df: DataFrame, by: str, col: str) -> DataFrame:
     """Quartiles (exact, interpolated), whiskers within 1.5 IQR, and outlier counts per group.
 
-    Group quartiles are joined back to the rows (one small row per group) and
-    a second aggregation finds the whiskers and outliers.
+    Group quartiles (distributed, see :func:`exact_quantiles`) are joined back
+    to the rows (one small row per group) and a second aggregation finds the
+    whiskers and outliers.
     """
     rows = df.where(F.col(col).isNotNull()).select(by, F.col(col).cast("double").alias("x"))
-    q = F.percentile(F.col("x"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    stats = rows.groupBy(by).agg(F.count(F.lit(1)).cast("bigint").alias("n"), q.alias("_q")).select(
-        by, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    stats = exact_quantiles(rows, by, "x", [0.25, 0.5, 0.75]).select(
+        by, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
     stats = stats.withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))) \
                  .withColumn("_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
     fences = stats.select(by, "_lo", "_hi")
