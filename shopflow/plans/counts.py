@@ -245,17 +245,22 @@ FROM (SELECT series_key, max(interval_start) AS last FROM interval_counts GROUP
 
 
 def hourly_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dense hourly counts per event type over the whole event span (long form)."""
+    """Dense hourly counts per event type over the whole event span (long form).
+
+    One aggregation per hour (all events, plus one conditional count per
+    type) gives both the span and the counts; the hour spine and the
+    unpivot then run over that small table.
+    """
     ev = load_clean_events(spark, data_dir)
-    counted = ev.where(F.col("event_type").isin(list(EVENT_TYPES)))
-    counts = counted.groupBy(floor_hours("event_time").alias("hour_start"), "event_type").agg(
-        F.count(F.lit(1)).alias("n"))
-    bounds = ev.agg(F.min(floor_hours("event_time")).alias("f"), F.max(floor_hours("event_time")).alias("l"))
-    types = F.array(*[F.lit(t) for t in EVENT_TYPES])
-    spine = bounds.select(F.explode(time_spine("f", "l", 60)).alias("hour_start")) \
-        .select("hour_start", F.explode(types).alias("event_type"))
-    return spine.join(counts, on=["hour_start", "event_type"], how="left").select(
-        "hour_start", "event_type", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
+    hourly = ev.groupBy(floor_hours("event_time").alias("hour_start")).agg(
+        *[F.count(F.when(F.col("event_type") == t, 1)).alias(t) for t in EVENT_TYPES])
+    bounds = hourly.agg(F.min("hour_start").alias("f"), F.max("hour_start").alias("l"))
+    spine = bounds.select(F.explode(time_spine("f", "l", 60)).alias("hour_start"))
+    dense = spine.join(hourly, on="hour_start", how="left")
+    long = dense.select("hour_start", F.explode(F.array(*[
+        F.struct(F.lit(t).alias("event_type"), F.coalesce(F.col(t), F.lit(0)).alias("n")) for t in EVENT_TYPES
+    ])).alias("_e"))
+    return long.select("hour_start", "_e.event_type", F.col("_e.n").cast("bigint").alias("n"))
 
 
 HOURLY_TYPE_COUNTS_SQL = with_clean("""
