@@ -12,6 +12,7 @@ from shopflow.operators import profile, series
 from shopflow.operators.metrics import durbin_watson as dw_stat
 from shopflow.operators.metrics import forecast_errors
 from shopflow.operators.series import EVENT_TYPES
+from shopflow.plans.explore import histogram_sql
 from shopflow.plans.sql import DENSE_PURCHASES_CTE, MERGED_COUNTS_CTE, with_clean
 from shopflow.session import job_output
 from shopflow.sources.events import load_clean_events
@@ -309,6 +310,10 @@ def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.histogram(naive_residuals(spark, data_dir), "e", 30)
 
 
+RESIDUAL_HISTOGRAM_SQL = f"""WITH {NAIVE_RESIDUALS_CTE}, hist AS ({histogram_sql("SELECT e AS x FROM resid", 30)})
+SELECT * FROM hist"""
+
+
 def durbin_watson(spark: SparkSession, data_dir: str) -> DataFrame:
     """Durbin-Watson statistic of each series' naive-forecast hold-out residuals."""
     return dw_stat(naive_residuals(spark, data_dir), "e", "interval_start", [SERIES_KEY])

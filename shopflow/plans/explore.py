@@ -253,6 +253,19 @@ def interpolate_price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return interpolate_linear(series, "price", "bucket", (), "filled").select("bucket", "price", "filled")
 
 
+INTERPOLATE_PRICE_GAPS_SQL = with_clean("""
+SELECT bucket, price,
+       CASE WHEN price IS NOT NULL THEN price WHEN pv IS NULL THEN NULL WHEN nv IS NULL THEN pv
+            ELSE pv + (nv - pv) * (pos - pp) / (np - pp) END AS filled
+FROM (SELECT *, last_value(price IGNORE NULLS) OVER up AS pv, last_value(CASE WHEN price IS NOT NULL THEN pos END IGNORE NULLS) OVER up AS pp,
+             first_value(price IGNORE NULLS) OVER down AS nv, first_value(CASE WHEN price IS NOT NULL THEN pos END IGNORE NULLS) OVER down AS np
+      FROM (SELECT s.bucket, h.price, row_number() OVER (ORDER BY s.bucket) AS pos
+            FROM (SELECT unnest(generate_series(date_trunc('hour', min(event_time)), date_trunc('hour', max(event_time)), INTERVAL 1 HOUR)) AS bucket FROM clean) s
+            LEFT JOIN (SELECT date_trunc('hour', event_time) AS bucket, avg(price) AS price FROM clean GROUP BY 1) h USING (bucket))
+      WINDOW up AS (ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+             down AS (ORDER BY pos ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING))""")
+
+
 def earliest_events(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first five clean events by time, then by the other columns (NULLs first)."""
     ev = load_clean_events(spark, data_dir).select(*EVENT_COLUMNS)

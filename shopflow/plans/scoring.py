@@ -262,3 +262,48 @@ SELECT v.sv_id, v.dual_coef, v.price_scaled,
        coalesce((SELECT list(f.feature ORDER BY f.slot) FROM feature_slots f WHERE list_contains(v.flag_slots, f.slot)), []::VARCHAR[]) AS flag_features,
        (SELECT g FROM params) AS gamma, (SELECT b FROM params) AS intercept
 FROM support_vectors v"""
+
+PARSE_SCORING_REQUESTS_SQL = """
+WITH items AS (
+  SELECT r.request_id, r.received_at, u.pos - 1 AS item_pos, u.item FROM scoring_requests r,
+  LATERAL (SELECT unnest(CASE WHEN json_type(try_cast(r.body AS JSON)) = 'ARRAY' THEN CAST(json_extract(r.body, '$[*]') AS JSON[])
+                              WHEN json_type(try_cast(r.body AS JSON)) = 'OBJECT' THEN [r.body::JSON] END) AS item,
+                  generate_subscripts(CASE WHEN json_type(try_cast(r.body AS JSON)) = 'ARRAY' THEN CAST(json_extract(r.body, '$[*]') AS JSON[])
+                              WHEN json_type(try_cast(r.body AS JSON)) = 'OBJECT' THEN [r.body::JSON] END, 1) AS pos) u),
+parsed AS (
+  SELECT request_id, received_at, item_pos, json_type(item) = 'OBJECT' AS is_obj,
+         CASE WHEN json_type(item) = 'OBJECT' AND json_type(item, '$.price') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+              THEN TRY_CAST(json_extract(item, '$.price') AS DOUBLE)
+              WHEN json_type(item) = 'OBJECT' AND json_type(item, '$.price') = 'VARCHAR'
+              THEN TRY_CAST(json_extract_string(item, '$.price') AS DOUBLE) END AS price,
+         CASE WHEN json_type(item) = 'OBJECT' AND json_type(item, '$.brand') <> 'NULL' THEN json_extract_string(item, '$.brand') END AS brand,
+         CASE WHEN json_type(item) = 'OBJECT' AND json_type(item, '$.category') <> 'NULL' THEN json_extract_string(item, '$.category') END AS category
+  FROM items)
+SELECT request_id, received_at, CAST(item_pos AS INTEGER) AS item_pos, price, brand, category,
+       coalesce(is_obj AND price IS NOT NULL, false) AS valid
+FROM parsed"""
+
+CLASSIFICATION_REPORT_SQL = f"""WITH {EVENT_TUPLES_CTE},
+c AS (SELECT count(*) FILTER (WHERE label = 0 AND prediction = 0) AS c00, count(*) FILTER (WHERE label = 0 AND prediction = 1) AS c01,
+             count(*) FILTER (WHERE label = 1 AND prediction = 0) AS c10, count(*) FILTER (WHERE label = 1 AND prediction = 1) AS c11 FROM evs),
+k AS (SELECT *, CASE WHEN c00 + c10 = 0 THEN 0 ELSE c00 / (c00 + c10) END AS p0, CASE WHEN c00 + c01 = 0 THEN 0 ELSE c00 / (c00 + c01) END AS r0,
+             CASE WHEN c11 + c01 = 0 THEN 0 ELSE c11 / (c11 + c01) END AS p1, CASE WHEN c11 + c10 = 0 THEN 0 ELSE c11 / (c11 + c10) END AS r1,
+             c00 + c01 AS s0, c10 + c11 AS s1, c00 + c01 + c10 + c11 AS t FROM c),
+f AS (SELECT *, CASE WHEN p0 + r0 = 0 THEN 0 ELSE 2 * p0 * r0 / (p0 + r0) END AS f0,
+             CASE WHEN p1 + r1 = 0 THEN 0 ELSE 2 * p1 * r1 / (p1 + r1) END AS f1 FROM k)
+SELECT '0' AS row, p0::DOUBLE AS precision, r0::DOUBLE AS recall, f0::DOUBLE AS f1, s0::BIGINT AS support FROM f
+UNION ALL SELECT '1', p1, r1, f1, s1 FROM f
+UNION ALL SELECT 'accuracy', NULL, NULL, CASE WHEN t = 0 THEN 0 ELSE (c00 + c11) / t END, t FROM f
+UNION ALL SELECT 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, t FROM f
+UNION ALL SELECT 'weighted avg', CASE WHEN t = 0 THEN 0 ELSE (p0 * s0 + p1 * s1) / t END,
+       CASE WHEN t = 0 THEN 0 ELSE (r0 * s0 + r1 * s1) / t END, CASE WHEN t = 0 THEN 0 ELSE (f0 * s0 + f1 * s1) / t END, t FROM f"""
+
+ROC_CURVE_SQL = f"""WITH {EVENT_TUPLES_CTE},
+t AS (SELECT margin AS threshold, sum(label) AS p, sum(1 - label) AS n FROM evs GROUP BY margin),
+c AS (SELECT threshold, sum(p) OVER (ORDER BY threshold DESC) AS tp, sum(n) OVER (ORDER BY threshold DESC) AS fp FROM t),
+d AS (SELECT *, lag(tp) OVER w AS ptp, lead(tp) OVER w AS ntp, lag(fp) OVER w AS pfp, lead(fp) OVER w AS nfp
+      FROM c WINDOW w AS (ORDER BY threshold DESC)),
+kept AS (SELECT threshold, tp, fp FROM d WHERE ptp IS NULL OR ntp IS NULL OR ptp - 2 * tp + ntp <> 0 OR pfp - 2 * fp + nfp <> 0
+         UNION ALL SELECT 'Infinity'::DOUBLE, 0, 0)
+SELECT CAST(row_number() OVER (ORDER BY threshold DESC) - 1 AS INTEGER) AS pos, threshold,
+       fp / (SELECT sum(1 - label) FROM evs) AS fpr, tp / (SELECT sum(label) FROM evs) AS tpr FROM kept"""
