@@ -10,7 +10,7 @@ from shopflow.functions.text import feature_key, level_of
 from shopflow.operators import metrics
 from shopflow.operators.features import label, with_slots
 from shopflow.operators.kernel_model import RbfModel
-from shopflow.session import job_output
+from shopflow.session import job_output, spread_rows
 from shopflow.sources.events import load_clean_events
 from shopflow.sources.requests import BAD_ITEM, latest_copy, parse_requests, request_status
 from shopflow.sources.sinks import write_parquet
@@ -113,8 +113,8 @@ def score_events_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored classifier's margin and prediction for every clean priced event, with its label."""
     model = RbfModel.load(spark, data_dir)
     ev = _priced_events(spark, data_dir, model)
-    scored = ev.withColumn("margin", model.margin(model.scaled_price(F.col("price")),
-                                                  F.col("brand_slot"), F.col("category_slot")))
+    scored = spread_rows(ev).withColumn("margin", model.margin(model.scaled_price(F.col("price")),
+                                                               F.col("brand_slot"), F.col("category_slot")))
     return scored.select("event_time", "user_id", "product_id", "label", "margin",
                          (F.col("margin") > 0).cast("int").alias("prediction"))
 
@@ -129,8 +129,8 @@ def scored_feature_tuples(spark: SparkSession, data_dir: str) -> DataFrame:
     ev = _priced_events(spark, data_dir, model)
     tuples = ev.groupBy("label", "price", "brand_slot", "category_slot").agg(
         F.count(F.lit(1)).alias("w"))
-    scored = tuples.withColumn("margin", model.margin(model.scaled_price(F.col("price")),
-                                                      F.col("brand_slot"), F.col("category_slot")))
+    scored = spread_rows(tuples).withColumn("margin", model.margin(model.scaled_price(F.col("price")),
+                                                                   F.col("brand_slot"), F.col("category_slot")))
     return scored.select("label", "margin", (F.col("margin") > 0).cast("int").alias("prediction"), "w")
 
 

@@ -126,3 +126,14 @@ def spread_groups(df: DataFrame, cols: list[str], n_groups: int, per_core: int =
     """
     cap = max(1, per_core * df.sparkSession.sparkContext.defaultParallelism)
     return df.repartitionByRange(max(1, min(n_groups, cap)), *cols)
+
+
+def spread_rows(df: DataFrame, per_core: int = 2) -> DataFrame:
+    """Round-robin ``df`` over at least ``per_core`` partitions per core before CPU-heavy work.
+
+    An explicit partition count is kept by adaptive execution, which would
+    otherwise merge a small input (one file, or an aggregated table) into a
+    few tasks and leave most cores idle.
+    """
+    target = max(1, per_core * df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartition(target)
