@@ -21,7 +21,8 @@ from shopflow.sources.sinks import write_parquet
 from shopflow.sources.tables import read_interval_counts
 
 TRAIN_SHARE = 0.8
-REFERENCE_ORDER = sarima.Order(2, 0, 1, 1, 0, 1, 12)
+# The seasonal order the store forecasts with: (2,0,1)(1,0,1) with a 12-bucket period.
+DEFAULT_ORDER = sarima.Order(2, 0, 1, 1, 0, 1, 12)
 
 
 def count_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +46,7 @@ def _split(history: DataFrame, time_col: str = "interval_start") -> DataFrame:
 def sarima_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """SARIMA (2,0,1)(1,0,1,12) without intercept per series on its first 80% of buckets."""
     train = _split(purchase_history(spark, data_dir)).where(F.col("role") == "train")
-    fits = sarima.fit_per_series(train, SERIES_KEY, "interval_start", "y", REFERENCE_ORDER)
+    fits = sarima.fit_per_series(train, SERIES_KEY, "interval_start", "y", DEFAULT_ORDER)
     return write_parquet(fits, job_output(spark, data_dir, "sarima_fits"))
 
 
@@ -66,7 +67,7 @@ def sarima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean forecast with 95% bounds over each series' test rows, from its training-row fit."""
     history = purchase_history(spark, data_dir)
     train = _split(history).where(F.col("role") == "train")
-    fits = sarima.fit_per_series(train, SERIES_KEY, "interval_start", "y", REFERENCE_ORDER)
+    fits = sarima.fit_per_series(train, SERIES_KEY, "interval_start", "y", DEFAULT_ORDER)
     return _forecast_test(history, fits, "interval_start")
 
 
@@ -119,7 +120,7 @@ def forecast_price_sarima(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     prices = price_series(spark, data_dir)
     train = _split(prices, "event_time").where(F.col("role") == "train")
-    fits = sarima.fit_per_series(train, SERIES_KEY, "event_time", "y", REFERENCE_ORDER)
+    fits = sarima.fit_per_series(train, SERIES_KEY, "event_time", "y", DEFAULT_ORDER)
     fc = write_parquet(_forecast_test(prices, fits, "event_time"), job_output(spark, data_dir, "price_forecast"))
     errors = forecast_errors(fc, "actual", "forecast", [SERIES_KEY])
     write_parquet(errors, job_output(spark, data_dir, "price_forecast_errors"))

@@ -120,18 +120,24 @@ def score_events_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scored_feature_tuples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(label, margin, prediction, w): events grouped by label and distinct features, then scored.
+    """(label, margin, prediction, w): events grouped by distinct features, scored once each.
 
     Events repeat a small set of (price, brand, category) tuples, so the
-    kernel sum runs once per tuple and the evaluation weights by count.
+    kernel sum runs once per tuple - giving every event of a tuple the very
+    same margin - and the evaluation weights each label by its count.
     """
     model = RbfModel.load(spark, data_dir)
     ev = _priced_events(spark, data_dir, model)
-    tuples = ev.groupBy("label", "price", "brand_slot", "category_slot").agg(
-        F.count(F.lit(1)).alias("w"))
+    tuples = ev.groupBy("price", "brand_slot", "category_slot").agg(
+        F.count_if(F.col("label") == 0).alias("w0"), F.count_if(F.col("label") == 1).alias("w1"))
     scored = spread_rows(tuples).withColumn("margin", model.margin(model.scaled_price(F.col("price")),
                                                                    F.col("brand_slot"), F.col("category_slot")))
-    return scored.select("label", "margin", (F.col("margin") > 0).cast("int").alias("prediction"), "w")
+    per_label = scored.select("margin", F.explode(F.array(
+        F.struct(F.lit(0).alias("label"), F.col("w0").alias("w")),
+        F.struct(F.lit(1).alias("label"), F.col("w1").alias("w")))).alias("_e"))
+    return per_label.where(F.col("_e.w") > 0).select(
+        F.col("_e.label").alias("label"), "margin", (F.col("margin") > 0).cast("int").alias("prediction"),
+        F.col("_e.w").alias("w"))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
