@@ -317,3 +317,9 @@ def weights_table(spark, w: dict[str, np.ndarray]) -> DataFrame:
     """Weights as rows (name, shape, values) for storage."""
     rows = [(n, list(SHAPES[n]), w[n].reshape(-1).tolist()) for n in NAMES]
     return spark.createDataFrame(rows, "name string, shape array<int>, values array<double>")
+
+
+def weights_from_table(table: DataFrame) -> dict[str, np.ndarray]:
+    """Inverse of :func:`weights_table` (the table has one small row per weight array)."""
+    rows = {r["name"]: r for r in table.collect()}
+    return {n: np.asarray(rows[n]["values"], dtype=DTYPE).reshape(SHAPES[n]) for n in NAMES}

@@ -160,7 +160,10 @@ def _store_weights(spark: SparkSession, data_dir: str, name: str, weights) -> No
 
 
 def lstm_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the two-layer LSTM on 12-step windows of the stored series; losses per epoch."""
+    """Train the two-layer LSTM on 12-step windows of the stored series; losses per epoch.
+
+    The weights are stored for the prediction and forecast jobs of the same input.
+    """
     from shopflow.plans.counts import dense_purchases
     windows, _ = lstm_windows(dense_purchases(spark, data_dir))
     result = _train_lstm(windows)
@@ -177,12 +180,27 @@ def _predictions(windows: DataFrame, stats: DataFrame, weights) -> DataFrame:
                        (pred * span + F.col("min")).alias("predicted"))
 
 
+def stored_lstm(spark: SparkSession, data_dir: str, windows: DataFrame, name: str = "lstm_weights"):
+    """The network stored for this input by :func:`lstm_fit`; trained and stored first if absent.
+
+    Training is seeded and its shards fixed, so loading and retraining give the same weights.
+    """
+    from pyspark.errors import AnalysisException
+
+    from shopflow.operators import lstm
+    try:
+        return lstm.weights_from_table(spark.read.parquet(job_output(spark, data_dir, name)))
+    except (AnalysisException, KeyError):
+        weights = _train_lstm(windows).weights
+        _store_weights(spark, data_dir, name, weights)
+        return weights
+
+
 def lstm_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-step predictions from each test window of true values, in purchase counts."""
     from shopflow.plans.counts import dense_purchases
     windows, stats = lstm_windows(dense_purchases(spark, data_dir))
-    result = _train_lstm(windows)
-    return _predictions(windows, stats, result.weights)
+    return _predictions(windows, stats, stored_lstm(spark, data_dir, windows))
 
 
 def _recursive(dense: DataFrame, stats: DataFrame, weights, steps: int = HORIZON) -> DataFrame:
@@ -222,8 +240,7 @@ def lstm_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     from shopflow.plans.counts import dense_purchases
     dense = dense_purchases(spark, data_dir)
     windows, stats = lstm_windows(dense)
-    result = _train_lstm(windows)
-    return _recursive(dense, stats, result.weights)
+    return _recursive(dense, stats, stored_lstm(spark, data_dir, windows))
 
 
 def forecast_purchases_lstm(spark: SparkSession, data_dir: str) -> DataFrame:
