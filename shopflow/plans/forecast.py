@@ -112,6 +112,20 @@ def price_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.groupBy(SERIES_KEY, "event_time").agg(F.avg("price").alias("y"))
 
 
+def price_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-series hold-out errors of the SARIMA price forecast: MAE, MSE, RMSE, their
+    percentages of the mean actual price, MAPE, and how often the actual lies in the 95% band."""
+    prices = price_series(spark, data_dir)
+    train = _split(prices, "event_time").where(F.col("role") == "train")
+    fits = sarima.fit_per_series(train, SERIES_KEY, "event_time", "y", DEFAULT_ORDER)
+    fc = _forecast_test(prices, fits, "event_time")
+    errors = forecast_errors(fc, "actual", "forecast", [SERIES_KEY])
+    coverage = fc.groupBy(SERIES_KEY).agg(
+        F.avg(((F.col("actual") >= F.col("lower")) & (F.col("actual") <= F.col("upper"))).cast("double"))
+        .alias("coverage_95"))
+    return errors.join(coverage, on=SERIES_KEY, how="inner")
+
+
 def forecast_price_sarima(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-series SARIMA (2,0,1)(1,0,1,12) price forecast over the last 20% of timestamps.
 
