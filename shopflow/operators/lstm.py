@@ -195,6 +195,15 @@ class TrainResult:
     history: list[tuple[int, float, float | None]] = field(default_factory=list)
 
 
+def _bytes(v: np.ndarray) -> bytes:
+    """Weight vectors travel between tasks and the driver as raw float32 bytes."""
+    return np.asarray(v, dtype=np.float32).tobytes()
+
+
+def _vec(b: bytes) -> np.ndarray:
+    return np.frombuffer(b, dtype=np.float32).astype(np.float64)
+
+
 def _stack(col) -> np.ndarray:
     return np.array([np.asarray(v, dtype=np.float64) for v in col]) if len(col) else np.zeros((0, 12))
 
@@ -217,8 +226,7 @@ def train(train_windows: DataFrame, val_windows: DataFrame | None, epochs: int =
     wvec = flatten(init_weights(seed))
     state = AdamState(lr=lr)
     history: list[tuple[int, float, float | None]] = []
-    schema = ("n long, t long, loss double, val_sse double, val_n long, "
-              "w array<double>, m array<double>, v array<double>")
+    schema = "n long, t long, loss double, val_sse double, val_n long, w binary, m binary, v binary"
     for epoch in range(1, epochs + 2):
         train_now = epoch <= epochs
         bw = sc.broadcast((wvec, state))
@@ -234,9 +242,9 @@ def train(train_windows: DataFrame, val_windows: DataFrame | None, epochs: int =
         total = sum(p["n"] for p in out)
         if total == 0:
             break
-        wvec = sum(np.asarray(p["w"]) * p["n"] for p in out if p["n"]) / total
-        mvec = sum(np.asarray(p["m"]) * p["n"] for p in out if p["n"]) / total
-        vvec = sum(np.asarray(p["v"]) * p["n"] for p in out if p["n"]) / total
+        wvec = (sum(_vec(p["w"]) * p["n"] for p in out if p["n"]) / total).astype(DTYPE)
+        mvec = (sum(_vec(p["m"]) * p["n"] for p in out if p["n"]) / total).astype(DTYPE)
+        vvec = (sum(_vec(p["v"]) * p["n"] for p in out if p["n"]) / total).astype(DTYPE)
         state = AdamState(lr, state.beta1, state.beta2, state.eps, max(p["t"] for p in out), mvec, vvec)
         history.append((epoch, float(sum(p["loss"] * p["n"] for p in out if p["n"]) / total), None))
     return TrainResult(unflatten(wvec), history)
@@ -275,11 +283,11 @@ def _shard_epoch_fn(bw, epoch: int, batch: int, seed: int, train_now: bool):
         train_rows = pdf[~pdf["_val"]].sort_values("y", kind="stable")
         if not train_now or train_rows.empty:
             return pd.DataFrame({"n": [0], "t": [st.t], "loss": [0.0], "val_sse": [val_sse], "val_n": [len(val)],
-                                 "w": [[]], "m": [[]], "v": [[]]})
+                                 "w": [b""], "m": [b""], "v": [b""]})
         x, y = _stack(train_rows["x"]), train_rows["y"].to_numpy(np.float64)
         w1, st1, loss = run_epoch(w0, st, x, y, batch, seed * 1_000_003 + epoch * 1009 + shard)
         return pd.DataFrame({"n": [len(train_rows)], "t": [st1.t], "loss": [loss], "val_sse": [val_sse],
-                             "val_n": [len(val)], "w": [w1.tolist()], "m": [st1.m.tolist()], "v": [st1.v.tolist()]})
+                             "val_n": [len(val)], "w": [_bytes(w1)], "m": [_bytes(st1.m)], "v": [_bytes(st1.v)]})
     return shard_epoch
 
 
