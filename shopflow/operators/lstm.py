@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.operators.blas import one_blas_thread
-from shopflow.session import cut_lineage, ship_package, spread_groups
+from shopflow.session import cut_lineage, ship_package
 
 SHAPES = {"W1": (1, 256), "U1": (64, 256), "b1": (256,), "W2": (64, 128), "U2": (32, 128), "b2": (128,),
           "Wd": (32, 1), "bd": (1,)}
@@ -220,8 +220,9 @@ def train(train_windows: DataFrame, val_windows: DataFrame | None, epochs: int =
     if val_windows is not None:
         parts.append(val_windows.select("x", "y", F.lit(True).alias("_val")))
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    data = rows.withColumn("_shard", F.pmod(F.xxhash64("x", "y"), F.lit(shards)))
-    data = cut_lineage(spread_groups(data, ["_shard"], shards))
+    # each stored partition is one shard: round-robin gives equal shards, and an
+    # explicit partition count is kept as is by adaptive execution
+    data = cut_lineage(rows.repartition(shards))
 
     wvec = flatten(init_weights(seed))
     state = AdamState(lr=lr)
@@ -251,20 +252,21 @@ def train(train_windows: DataFrame, val_windows: DataFrame | None, epochs: int =
 
 
 def _partition_epoch_fn(bw, epoch: int, batch: int, seed: int, train_now: bool):
-    """Runs the shard task for every shard present in a partition (normally exactly one).
+    """Runs the shard task on a stored partition (one partition is one shard).
 
-    Shards are range-partitioned once and stored, so epochs read them in
-    place: no shuffle per epoch, and one task per shard.
+    Shards are stored once, so epochs read them in place: no shuffle per
+    epoch, and one task per shard.
     """
     per_shard = _shard_epoch_fn(bw, epoch, batch, seed, train_now)
 
     def run(batches):
+        from pyspark import TaskContext
         frames = [b for b in batches if len(b)]
         if not frames:
             return
         part = pd.concat(frames, ignore_index=True)
-        for _, shard in part.groupby("_shard", sort=True):
-            yield per_shard(shard)
+        part["_shard"] = TaskContext.get().partitionId()
+        yield per_shard(part)
     return run
 
 
