@@ -73,3 +73,29 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     from shopflow.plans import explore
     plan = _plan(explore.hourly_activity(spark, os.path.join(data_root, "sf0.001")))
     assert "ReadSchema: struct<event_time:string>" in plan
+
+
+def test_stream_scorer_answers_each_request_once(spark, data_root):
+    from shopflow.operators.kernel_model import RbfModel
+    from shopflow.plans.scoring import score_requests
+    from shopflow.sources.tables import SCORING_REQUESTS_SCHEMA, read_scoring_requests
+    from shopflow.streaming.jobs import score_stream
+    sf = os.path.join(data_root, "sf0.001")
+    model = RbfModel.load(spark, sf)
+    src = read_scoring_requests(spark, sf)
+    inbox, out = tempfile.mkdtemp(prefix="requests-"), tempfile.mkdtemp(prefix="replies-")
+    halves = src.randomSplit([0.5, 0.5], seed=11)
+    stream = spark.readStream.schema(SCORING_REQUESTS_SCHEMA).parquet(inbox)
+    for i, half in enumerate(halves):       # a restart before each new file, and a rerun with nothing new
+        staged = tempfile.mkdtemp(prefix="staged-")
+        half.coalesce(1).write.mode("overwrite").parquet(staged + "/p")
+        for name in os.listdir(staged + "/p"):
+            if name.endswith(".parquet"):
+                shutil.copy(os.path.join(staged, "p", name), os.path.join(inbox, f"part{i}.parquet"))
+        score_stream(stream, model, out + "/replies", out + "/chk")
+        score_stream(stream, model, out + "/replies", out + "/chk")
+    got = spark.read.parquet(out + "/replies")
+    assert got.count() == got.select("request_id").distinct().count() == src.select("request_id").distinct().count()
+    cols = ["request_id", "predictions", "margins", "error"]
+    batch = score_requests(src, model).toPandas()[cols]
+    assert rows_of(got.toPandas()[cols]) == rows_of(batch)
