@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopflow.session import output_root
 
@@ -22,3 +23,8 @@ def stored(df: DataFrame) -> DataFrame:
     path = f"{output_root(df.sparkSession)}/_steps/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_below(df: DataFrame, rows: int) -> DataFrame:
+    """Hint a broadcast of the stored table ``df`` if it has at most ``rows`` rows; else joins shuffle it."""
+    return F.broadcast(df) if df.count() <= rows else df
