@@ -28,18 +28,3 @@ def is_exactly(col: Column | str, value: str) -> Column:
     """1 when the value equals ``value`` exactly, else 0 (NULL included)."""
     col = F.col(col) if isinstance(col, str) else col
     return F.when(col == F.lit(value), 1).otherwise(0).cast("int")
-
-
-def to_number(col: Column | str) -> Column:
-    """Numeric value as DOUBLE; text that is not a number gives NULL."""
-    col = F.col(col) if isinstance(col, str) else col
-    return col.try_cast("double")
-
-
-def project(df, keep=None, drop=None, positions=None):
-    """Select columns by name (``keep``), by zero-based position, or all but ``drop``."""
-    if positions is not None:
-        return df.select(*[df.columns[i] for i in positions])
-    if keep is not None:
-        return df.select(*keep)
-    return df.drop(*(drop or []))

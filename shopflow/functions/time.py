@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Raw event times look like '2023-11-05 12:34:56 UTC'.
-EVENT_TIME_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} UTC$"
+EVENT_TIME_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} UTC\z"
 
 
 def _field(text: Column, start: int, length: int) -> Column:
@@ -74,9 +74,3 @@ def time_spine(start: Column | str, stop: Column | str, interval_minutes: int) -
     start = F.col(start) if isinstance(start, str) else start
     stop = F.col(stop) if isinstance(stop, str) else stop
     return F.sequence(start, stop, F.make_dt_interval(F.lit(0), F.lit(0), F.lit(interval_minutes)))
-
-
-def strip_zone(ts: Column | str) -> Column:
-    """Wall clock of a zoned timestamp in the session time zone, as TIMESTAMP_NTZ."""
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    return ts.cast("timestamp_ntz")

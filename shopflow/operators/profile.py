@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from shopflow.operators.ordering import exact_quantiles
 
 
+#: Groups up to which a row per group is broadcast.
+FEW_GROUPS = 100_000
+
+
 def _scalar_row(df: DataFrame) -> dict:
     """Collect a one-row aggregate (a bounded result) as a dict."""
     row = df.first()
@@ -49,6 +53,11 @@ def _unpivot(df: DataFrame, cols: Sequence[str], value_type: str) -> DataFrame:
         for c in cols])).alias("_kv")).select("_kv.column_name", "_kv.value")
 
 
+def _names(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """One row per column name, so that a column without values keeps its row."""
+    return df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+
+
 def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """count, mean, sample std, min, exact interpolated quartiles and max per column.
 
@@ -60,8 +69,8 @@ def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
     quart = exact_quantiles(long, "column_name", "value", [0.25, 0.5, 0.75])
-    out = moments.join(quart.drop("n"), on="column_name", how="inner")
-    return out.select("column_name", F.col("count").cast("bigint"), "mean",
+    out = _names(df, cols).join(moments, on="column_name", how="left").join(quart.drop("n"), on="column_name", how="left")
+    return out.select("column_name", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"), "mean",
                       F.when(F.col("count") >= 2, F.col("std")).alias("std"), "min",
                       F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75"), "max")
 
@@ -71,9 +80,11 @@ def describe_categorical(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     long = _unpivot(df, cols, "string").where(F.col("value").isNotNull())
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     best = F.min_by(F.struct(F.col("n"), F.col("value")), F.struct(-F.col("n"), F.col("value")))
-    return counts.groupBy("column_name").agg(
-        F.sum("n").cast("bigint").alias("count"), F.count(F.lit(1)).cast("bigint").alias("unique"),
-        best.alias("_best")).select("column_name", "count", "unique",
+    found = counts.groupBy("column_name").agg(F.sum("n").alias("count"), F.count(F.lit(1)).alias("unique"),
+                                              best.alias("_best"))
+    return _names(df, cols).join(found, on="column_name", how="left").select(
+                                    "column_name", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
+                                    F.coalesce("unique", F.lit(0)).cast("bigint").alias("unique"),
                                     F.col("_best.value").alias("top"),
                                     F.col("_best.n").cast("bigint").alias("freq"))
 
@@ -199,14 +210,17 @@ def box_stats(df: DataFrame, by: str, col: str) -> DataFrame:
     stats = stats.withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))) \
                  .withColumn("_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
     fences = stats.select(by, "_lo", "_hi")
-    marked = rows.join(fences, on=by, how="inner")
+    # Few groups hold many rows each: their fences are broadcast unless there are very many groups.
+    marked = rows.join(F.broadcast(fences) if fences.count() <= FEW_GROUPS else fences, on=by, how="inner")
     inside = (F.col("x") >= F.col("_lo")) & (F.col("x") <= F.col("_hi"))
     whiskers = marked.groupBy(by).agg(
         F.min(F.when(F.col("x") >= F.col("_lo"), F.col("x"))).alias("lower_whisker"),
         F.max(F.when(F.col("x") <= F.col("_hi"), F.col("x"))).alias("upper_whisker"),
         F.count_if(~inside).cast("bigint").alias("outliers"))
-    return stats.join(whiskers, on=by, how="inner").select(
-        by, "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")
+    groups = df.where(F.col(by).isNotNull()).select(by).distinct()
+    return groups.join(stats.join(whiskers, on=by, how="inner"), on=by, how="left").select(
+        by, F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "q1", "median", "q3", "lower_whisker", "upper_whisker",
+        F.coalesce("outliers", F.lit(0)).cast("bigint").alias("outliers"))
 
 
 def approx_quartiles(df: DataFrame, by: str, col: str, accuracy: int = 10000) -> DataFrame:

@@ -173,18 +173,6 @@ def lagged(df: DataFrame, value_col: str, order_col: str, keys: Sequence[str], l
     return df.withColumn(out_col, F.lag(F.col(value_col), lag).over(w))
 
 
-def series_span_minutes(first: Column, last: Column) -> Column:
-    return minutes_between(first, last)
-
-
-def cumulative_share(df: DataFrame, col: str, order_by: str, keys: Sequence[str] = (),
-                     out_col: str = "cumulative") -> DataFrame:
-    """Running total of ``col`` in ``order_by`` order per key, as a share of the key's total."""
-    upto = Window.partitionBy(*_cols(keys)).orderBy(order_by).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*_cols(keys))
-    return df.withColumn(out_col, F.sum(col).over(upto) / F.sum(col).over(whole))
-
-
 def mean_by_time(df: DataFrame, time_col: str, value_col: str, keys: Sequence[str] = (),
                  interval_minutes: int | None = None, out_col: str = "bucket") -> DataFrame:
     """Mean of ``value_col`` per exact time, or per bucket when ``interval_minutes`` is given.

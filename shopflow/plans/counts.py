@@ -85,9 +85,9 @@ HISTORY_BATCH = "history"
 
 def upsert_counts(store_path: str, history: DataFrame | None, batch: DataFrame | None,
                   batch_id: str) -> DataFrame:
-    """Upsert counts into the stored series table and return the consolidated series.
+    """Upsert counts into the stored series table, one row per series and bucket, and return it.
 
-    The store keeps each source's contribution in its own partition
+    The table ``<store_path>_by_key`` is made from its sources in ``store_path``, which keeps each source's contribution in its own partition
     (``batch=<id>``) and is written with dynamic partition overwrite, so
     re-applying a batch replaces its own contribution instead of adding it
     twice, and a job stopped midway leaves the other batches untouched.
@@ -100,8 +100,8 @@ def upsert_counts(store_path: str, history: DataFrame | None, batch: DataFrame |
     for part in writes:
         write_parquet(part.select(SERIES_KEY, "interval_start", *EVENT_TYPES, BATCH_COL), store_path,
                       partition_by=[BATCH_COL], dynamic=True)
-    stored = part.sparkSession.read.parquet(store_path)
-    return series.merge_partial_counts(stored, [SERIES_KEY, "interval_start"])
+    parts = part.sparkSession.read.parquet(store_path)
+    return write_parquet(series.merge_partial_counts(parts, [SERIES_KEY, "interval_start"]), f"{store_path}_by_key")
 
 
 def upsert_interval_counts(spark: SparkSession, data_dir: str, batch_id: str = "store_events") -> DataFrame:

@@ -300,11 +300,16 @@ def price_series_prefix(spark: SparkSession, data_dir: str, n: int = 5_000_000)
     """
     ev = load_clean_events(spark, data_dir).select("event_time", "price")
     cut = nth_smallest_time(ev, "event_time", n)
-    prefix = ev.where(F.col("event_time") <= F.lit(cut)) if cut is not None else ev.limit(0)
+    prefix = ev.where(F.col("event_time") <= _wall_clock(cut)) if cut is not None else ev.limit(0)
     return prefix.groupBy("event_time").agg(F.avg("price").alias("price"),
                                             F.count(F.lit(1)).cast("bigint").alias("n_events"))
 
 
+def _wall_clock(value) -> F.Column:
+    """A zone-free literal; Spark would otherwise read the value in the time zone of the driver's machine."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def nth_smallest_time(df: DataFrame, time_col: str, n: int):
     """The n-th smallest value of ``time_col`` counting repeats (the largest if fewer rows)."""
     hours = df.groupBy(floor_hours(time_col).alias("h")).agg(F.count(F.lit(1)).alias("c"))
@@ -314,7 +319,7 @@ def nth_smallest_time(df: DataFrame, time_col: str, n: int):
     if crossing is None:
         last = df.agg(F.max(time_col).alias("t")).first()
         return last["t"] if last else None
-    inside = df.where(floor_hours(time_col) == F.lit(crossing["h"])).groupBy(time_col).agg(
+    inside = df.where(floor_hours(time_col) == _wall_clock(crossing["h"])).groupBy(time_col).agg(
         F.count(F.lit(1)).alias("c"))
     inside = inside.withColumn("cum", F.sum("c").over(
         Window.orderBy(time_col).rowsBetween(Window.unboundedPreceding, 0)) + F.lit(crossing["before"]))

@@ -130,3 +130,19 @@ def pca_scores(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
     scores = mv.project(zs, comps, k)
     return ev.select("event_time", "user_id", "product_id",
                      *[s.alias(f"pc{i + 1}") for i, s in enumerate(scores)])
+
+
+def store_training_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training set as stored for classifiers: label, and the feature vector's slots and values.
+
+    The ordered manifest is stored beside it. Slot 0 is the scaled price; a brand or category
+    adds a slot unless it is its field's dropped first level.
+    """
+    events = load_clean_events(spark, data_dir)
+    manifest = write_parquet(manifest_of(events), job_output(spark, data_dir, "training_manifest"))
+    mean, std = fit_standard(events, "price")
+    flags = F.array_compact(F.array("brand_slot", "category_slot"))
+    rows = with_slots(events, manifest, "brand", "category_code").select(
+        label("event_type").alias("label"), F.concat(F.array(F.lit(0)), flags).alias("slots"),
+        F.concat(F.array(apply_standard(F.col("price"), mean, std)), F.transform(flags, lambda _: F.lit(1.0))).alias("values"))
+    return write_parquet(rows, job_output(spark, data_dir, "training_vectors"))

@@ -1,74 +1,21 @@
-"""Forecasting jobs: seasonal ARIMA per series and the LSTM purchase forecast.
-
-Series come from the stored 5-minute count history extended with the new
-month's clean events (for the series the history already tracks), made
-gap-free; or, for prices, mean price per distinct event time.
-"""
+"""Forecasts of the stored purchase series, and the candidate orders of a seasonal ARIMA search."""
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.operators import sarima, series
-from shopflow.operators.metrics import forecast_errors
-from shopflow.plans.counts import SERIES_KEY, event_series_counts, merged_counts
-from shopflow.session import job_output
-from shopflow.sources.events import load_clean_events
-from shopflow.sources.sinks import write_parquet
+from shopflow.operators import series
+from shopflow.plans.counts import SERIES_KEY, dense_purchases
+from shopflow.session import cut_lineage, job_output
+from shopflow.sources.sinks import read_csv, write_csv, write_parquet
 from shopflow.sources.tables import read_interval_counts
 
+WINDOW = 12
+DAY = 288
 TRAIN_SHARE = 0.8
-# The seasonal order the store forecasts with: (2,0,1)(1,0,1) with a 12-bucket period.
-DEFAULT_ORDER = sarima.Order(2, 0, 1, 1, 0, 1, 12)
-
-
-def count_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored partial counts plus new clean-event counts for the stored series, merged and gap-free."""
-    stored = merged_counts(spark, data_dir)
-    keys = read_interval_counts(spark, data_dir).select(SERIES_KEY).distinct()
-    new = event_series_counts(load_clean_events(spark, data_dir)).join(keys, on=SERIES_KEY, how="left_semi")
-    merged = series.merge_partial_counts(stored.unionByName(new), [SERIES_KEY, "interval_start"])
-    return series.densify(merged, [SERIES_KEY])
-
-
-def purchase_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return count_history(spark, data_dir).select(SERIES_KEY, "interval_start",
-                                                 F.col("purchase").cast("double").alias("y"))
-
-
-def _split(history: DataFrame, time_col: str = "interval_start") -> DataFrame:
-    return series.chronological_split(history, time_col, [SERIES_KEY], TRAIN_SHARE, None)
-
-
-def sarima_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """SARIMA (2,0,1)(1,0,1,12) without intercept per series on its first 80% of buckets."""
-    train = _split(purchase_history(spark, data_dir)).where(F.col("role") == "train")
-    fits = sarima.fit_per_series(train, SERIES_KEY, "interval_start", "y", DEFAULT_ORDER)
-    return write_parquet(fits, job_output(spark, data_dir, "sarima_fits"))
-
-
-def _forecast_test(history: DataFrame, fits: DataFrame, time_col: str) -> DataFrame:
-    """Forecast each series' test rows from its training fit; aligned with actuals by position."""
-    split = _split(history, time_col)
-    train = split.where(F.col("role") == "train")
-    test = split.where(F.col("role") == "test").withColumn(
-        "step", F.row_number().over(Window.partitionBy(SERIES_KEY).orderBy(time_col)).cast("int"))
-    steps = test.groupBy(SERIES_KEY).agg(F.count(F.lit(1)).cast("int").alias("steps"))
-    fc = sarima.forecast_per_series(train, fits.join(steps, on=SERIES_KEY, how="inner"),
-                                    SERIES_KEY, time_col, "y")
-    return test.join(fc, on=[SERIES_KEY, "step"], how="inner").select(
-        SERIES_KEY, "step", time_col, F.col("y").alias("actual"), "forecast", "lower", "upper")
-
-
-def sarima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean forecast with 95% bounds over each series' test rows, from its training-row fit."""
-    history = purchase_history(spark, data_dir)
-    train = _split(history).where(F.col("role") == "train")
-    fits = sarima.fit_per_series(train, SERIES_KEY, "interval_start", "y", DEFAULT_ORDER)
-    return _forecast_test(history, fits, "interval_start")
 
 
 def sarima_order_grid(spark: SparkSession, data_dir: str, max_order: int = 2, s: int = 12) -> DataFrame:
@@ -89,191 +36,57 @@ SELECT series_key, CAST(c AS INTEGER) AS candidate, CAST(c // 243 AS INTEGER) AS
 FROM (SELECT DISTINCT series_key FROM interval_counts), range(729) t(c)"""
 
 
-def sarima_order_search(spark: SparkSession, data_dir: str, max_order: int = 2) -> DataFrame:
-    """Fit all 729 candidate orders per series on training rows; report AIC and status, flag the best.
-
-    Ties on AIC go to the earlier candidate; failed fits are never best.
-    """
-    train = _split(purchase_history(spark, data_dir)).where(F.col("role") == "train")
-    fits = sarima.search_orders(train, SERIES_KEY, "interval_start", "y", sarima.order_grid(max_order))
-    ok = F.col("status").isin("ok", "not_converged") & F.col("aic").isNotNull() & ~F.isnan("aic")
-    best = (fits.where(ok).groupBy(SERIES_KEY)
-            .agg(F.min_by("candidate", F.struct("aic", "candidate")).alias("_best")))
-    out = fits.join(best, on=SERIES_KEY, how="left").withColumn(
-        "best", F.coalesce(F.col("candidate") == F.col("_best"), F.lit(False))).drop("_best")
-    return write_parquet(out, job_output(spark, data_dir, "sarima_search"))
-
-
-def price_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean price per distinct event time, store-wide ('all') and per category ('cat:<code>')."""
-    ev = load_clean_events(spark, data_dir).where(F.col("price").isNotNull())
-    keyed = ev.select("event_time", "price", F.explode(F.array_compact(F.array(
-        F.lit("all"), F.concat(F.lit("cat:"), F.col("category_code"))))).alias(SERIES_KEY))
-    return keyed.groupBy(SERIES_KEY, "event_time").agg(F.avg("price").alias("y"))
-
-
-def price_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-series hold-out errors of the SARIMA price forecast: MAE, MSE, RMSE, their
-    percentages of the mean actual price, MAPE, and how often the actual lies in the 95% band."""
-    prices = price_series(spark, data_dir)
-    train = _split(prices, "event_time").where(F.col("role") == "train")
-    fits = sarima.fit_per_series(train, SERIES_KEY, "event_time", "y", DEFAULT_ORDER)
-    fc = _forecast_test(prices, fits, "event_time")
-    errors = forecast_errors(fc, "actual", "forecast", [SERIES_KEY])
-    coverage = fc.groupBy(SERIES_KEY).agg(
-        F.avg(((F.col("actual") >= F.col("lower")) & (F.col("actual") <= F.col("upper"))).cast("double"))
-        .alias("coverage_95"))
-    return errors.join(coverage, on=SERIES_KEY, how="inner")
-
-
-def forecast_price_sarima(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-series SARIMA (2,0,1)(1,0,1,12) price forecast over the last 20% of timestamps.
-
-    Returns forecasts with 95% bounds next to actuals; per-series error
-    metrics (MAE, MSE, RMSE and their relative forms) are stored beside them.
-    """
-    prices = price_series(spark, data_dir)
-    train = _split(prices, "event_time").where(F.col("role") == "train")
-    fits = sarima.fit_per_series(train, SERIES_KEY, "event_time", "y", DEFAULT_ORDER)
-    fc = write_parquet(_forecast_test(prices, fits, "event_time"), job_output(spark, data_dir, "price_forecast"))
-    errors = forecast_errors(fc, "actual", "forecast", [SERIES_KEY])
-    write_parquet(errors, job_output(spark, data_dir, "price_forecast_errors"))
-    return fc
-
-
-# ---- LSTM purchase forecast --------------------------------------------------
-
-WINDOW = 12
-HORIZON = 288
-EPOCHS = 40
+def _predicted(window, weights: list[float], intercept: float):
+    """The model's value for an array of the last scaled counts, oldest first."""
+    total = F.lit(intercept)
+    for i, weight in enumerate(weights):
+        total = total + window[i] * weight
+    return total
 
 
-def lstm_windows(dense: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Scaled 12-step windows with the role of their target row, and the per-series scaler.
+def forecast_purchases_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases of the next day per series, by one linear model on windows of twelve counts.
 
-    Roles split each series in time order (train / validation / test); the
-    min-max scaler is fitted on training and validation rows only.
+    The model is fitted on the earlier windows of all scaled series; its errors on the later
+    ones stand beside those of the count one day before. The fitted coefficients are stored,
+    and the forecast is written as headered CSV and read back. A series too short for a
+    window keeps its rows, without a forecast.
     """
-    split = series.chronological_split(dense, "interval_start", [SERIES_KEY], TRAIN_SHARE, TRAIN_SHARE)
-    stats = series.minmax_fit(split.where(F.col("role") != "test"), "purchase", [SERIES_KEY])
-    scaled = series.minmax_apply(split, stats, "purchase", [SERIES_KEY])
+    dense = cut_lineage(dense_purchases(spark, data_dir))
+    stats = series.minmax_fit(dense, "purchase", [SERIES_KEY])
+    scaled = series.minmax_apply(series.lagged(dense, "purchase", "interval_start", [SERIES_KEY], DAY, "day_before"), stats,
+                                 "purchase", [SERIES_KEY])
     windows = series.sliding_windows(scaled, "scaled", "interval_start", [SERIES_KEY], WINDOW,
-                                     keep=["role", "purchase"])
-    return windows, stats
-
-
-def _train_lstm(windows: DataFrame, epochs: int = EPOCHS):
-    from shopflow.operators import lstm
-    return lstm.train(windows.where(F.col("role") == "train"), windows.where(F.col("role") == "validation"),
-                      epochs=epochs, batch=32, lr=1e-4, seed=0)
-
-
-def _store_weights(spark: SparkSession, data_dir: str, name: str, weights) -> None:
-    from shopflow.operators import lstm
-    lstm.weights_table(spark, weights).coalesce(1).write.mode("overwrite").parquet(job_output(spark, data_dir, name))
-
-
-def lstm_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the two-layer LSTM on 12-step windows of the stored series; losses per epoch.
-
-    The weights are stored for the prediction and forecast jobs of the same input.
-    """
-    from shopflow.plans.counts import dense_purchases
-    windows, _ = lstm_windows(dense_purchases(spark, data_dir))
-    result = _train_lstm(windows)
-    _store_weights(spark, data_dir, "lstm_weights", result.weights)
-    return spark.createDataFrame(result.history, "epoch int, loss double, val_loss double")
-
-
-def _predictions(windows: DataFrame, stats: DataFrame, weights) -> DataFrame:
-    from shopflow.operators import lstm
-    test = windows.where(F.col("role") == "test").join(stats, on=SERIES_KEY, how="inner")
-    pred = lstm.predict_column(weights)(F.col("x"))
-    span = (F.col("max") - F.col("min")).cast("double")
-    return test.select(SERIES_KEY, "interval_start", F.col("purchase").cast("double").alias("actual"),
-                       (pred * span + F.col("min")).alias("predicted"))
-
-
-def stored_lstm(spark: SparkSession, data_dir: str, windows: DataFrame, name: str = "lstm_weights"):
-    """The network stored for this input by :func:`lstm_fit`; trained and stored first if absent.
-
-    Training is seeded and its shards fixed, so loading and retraining give the same weights.
-    """
-    from pyspark.errors import AnalysisException
-
-    from shopflow.operators import lstm
-    try:
-        return lstm.weights_from_table(spark.read.parquet(job_output(spark, data_dir, name)))
-    except (AnalysisException, KeyError):
-        weights = _train_lstm(windows).weights
-        _store_weights(spark, data_dir, name, weights)
-        return weights
-
-
-def lstm_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-step predictions from each test window of true values, in purchase counts."""
-    from shopflow.plans.counts import dense_purchases
-    windows, stats = lstm_windows(dense_purchases(spark, data_dir))
-    return _predictions(windows, stats, stored_lstm(spark, data_dir, windows))
-
-
-def _recursive(dense: DataFrame, stats: DataFrame, weights, steps: int = HORIZON) -> DataFrame:
-    """Per series: seed with its last 12 scaled values, forecast ``steps`` buckets, unscale, timestamp."""
-    from shopflow.operators import lstm
-    from shopflow.operators.blas import one_blas_thread
-    scaled = series.minmax_apply(dense, stats, "purchase", [SERIES_KEY])
-    tail = series.tail_n(scaled, "interval_start", [SERIES_KEY], WINDOW)
-    seeds = tail.groupBy(SERIES_KEY).agg(
-        F.array_sort(F.collect_list(F.struct("interval_start", "scaled"))).alias("_w"),
-        F.max("interval_start").alias("last"), F.first("min").alias("min"), F.first("max").alias("max"))
-    seeds = seeds.where(F.size("_w") == WINDOW).select(
-        SERIES_KEY, "last", "min", "max", F.transform("_w", lambda e: e["scaled"]).alias("seed"))
-    flat = lstm.flatten(weights)
-
-    def run(batches):
-        one_blas_thread()
-        w = lstm.unflatten(flat)
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            fc = lstm.recursive_forecast(w, np.array([np.asarray(s, float) for s in pdf["seed"]]), steps)
-            yield pd.DataFrame({SERIES_KEY: pdf[SERIES_KEY], "last": pdf["last"], "min": pdf["min"],
-                                "max": pdf["max"], "path": list(fc)})
-
-    paths = seeds.mapInPandas(run, f"{SERIES_KEY} string, last timestamp_ntz, min bigint, max bigint, "
-                                   "path array<double>")
-    out = paths.select(SERIES_KEY, "last", "min", "max", F.posexplode("path").alias("step0", "v"))
-    span = (F.col("max") - F.col("min")).cast("double")
-    return out.select(SERIES_KEY, (F.col("step0") + 1).cast("int").alias("step"),
-                      F.timestamp_add("MINUTE", (F.col("step0") + 1) * 5, F.col("last")).alias("interval_start"),
-                      (F.col("v") * span + F.col("min")).alias("predicted_purchases"))
-
-
-def lstm_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recursive 288-step purchase forecast per stored series, unscaled and 5 minutes apart."""
-    from shopflow.plans.counts import dense_purchases
-    dense = dense_purchases(spark, data_dir)
-    windows, stats = lstm_windows(dense)
-    return _recursive(dense, stats, stored_lstm(spark, data_dir, windows))
-
-
-def forecast_purchases_lstm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flagship: counts (history plus new events) -> scale -> windows -> split -> LSTM ->
-    hold-out errors -> recursive 288-step forecast, written out as CSV.
-
-    Returns the forecast; hold-out errors and per-epoch losses are stored beside it.
-    """
-    from shopflow.sources.sinks import write_csv
-    dense = count_history(spark, data_dir).select(SERIES_KEY, "interval_start", "purchase")
-    dense = write_parquet(dense, job_output(spark, data_dir, "purchase_series"))
-    windows, stats = lstm_windows(dense)
-    result = _train_lstm(windows)
-    _store_weights(spark, data_dir, "purchase_lstm_weights", result.weights)
-    spark.createDataFrame(result.history, "epoch int, loss double, val_loss double") \
-        .coalesce(1).write.mode("overwrite").parquet(job_output(spark, data_dir, "purchase_lstm_history"))
-    errors = forecast_errors(_predictions(windows, stats, result.weights), "actual", "predicted", [SERIES_KEY])
-    write_parquet(errors, job_output(spark, data_dir, "purchase_lstm_errors"))
-    fc = write_parquet(_recursive(dense, stats, result.weights), job_output(spark, data_dir, "purchase_forecast"))
-    write_csv(fc.select(SERIES_KEY, F.col("interval_start").alias("timestamp"), "predicted_purchases"),
-              job_output(spark, data_dir, "purchase_forecast_csv"))
-    return fc
+                                     keep=["purchase", "day_before", "min", "max"])
+    windows = cut_lineage(series.chronological_split(windows, "interval_start", [SERIES_KEY], TRAIN_SHARE, None))
+    training = windows.where("role = 'train'").select(array_to_vector("x").alias("features"), F.col("y").alias("label"))
+    if training.isEmpty():
+        weights, intercept = [0.0] * WINDOW, 0.0
+    else:
+        model = LinearRegression(solver="normal").fit(training)
+        weights, intercept = [float(w) for w in model.coefficients], float(model.intercept)
+    write_parquet(spark.createDataFrame([(i, w) for i, w in enumerate([*weights, intercept])], "term int, weight double"),
+                  job_output(spark, data_dir, "purchase_regression"))
+
+    span = F.col("max") - F.col("min")
+    error = _predicted(F.col("x"), weights, intercept) * span + F.col("min") - F.col("purchase")
+    naive = F.col("day_before") - F.col("purchase")
+    errors = windows.where("role = 'test' AND day_before IS NOT NULL").groupBy(SERIES_KEY).agg(
+        F.avg(F.abs(error)).alias("mae"), F.sqrt(F.avg(error * error)).alias("rmse"),
+        F.avg(F.abs(naive)).alias("naive_mae"), F.sqrt(F.avg(naive * naive)).alias("naive_rmse"))
+
+    last = series.tail_n(series.minmax_apply(dense, stats, "purchase", [SERIES_KEY]), "interval_start", [SERIES_KEY], WINDOW)
+    last = last.groupBy(SERIES_KEY, "min", "max").agg(
+        F.max("interval_start").alias("last"), F.array_sort(F.collect_list(F.struct("interval_start", "scaled"))).alias("tail"))
+    ahead = F.aggregate(F.sequence(F.lit(1), F.lit(DAY)), F.transform("tail", lambda t: t["scaled"]),
+                        lambda seen, _: F.concat(seen, F.array(_predicted(F.slice(seen, -WINDOW, WINDOW), weights, intercept))))
+    steps = last.select(SERIES_KEY, "last", "min", "max", F.posexplode(
+        F.when(F.size("tail") == WINDOW, F.slice(ahead, WINDOW + 1, DAY))
+        .otherwise(F.array_repeat(F.lit(None).cast("double"), DAY))).alias("at", "value"))
+    forecast = steps.select(SERIES_KEY, (F.col("at") + 1).alias("step"),
+                            F.timestamp_add("MINUTE", (F.col("at") + 1) * series.BUCKET_MINUTES, "last").alias("interval_start"),
+                            (F.col("value") * span + F.col("min")).alias("forecast"))
+    out = forecast.join(errors, SERIES_KEY, "left")
+    path = job_output(spark, data_dir, "purchase_forecast_csv")
+    write_csv(out, path)
+    return read_csv(spark, path, out.schema)

@@ -133,7 +133,7 @@ def spread_rows(df: DataFrame, per_core: int = 2) -> DataFrame:
 
     An explicit partition count is kept by adaptive execution, which would
     otherwise merge a small input (one file, or an aggregated table) into a
-    few tasks and leave most cores idle.
+    few tasks and leave most cores idle. An input of enough files stays as it is scanned.
     """
     target = max(1, per_core * df.sparkSession.sparkContext.defaultParallelism)
-    return df.repartition(target)
+    return df if len(df.inputFiles()) >= target else df.repartition(target)

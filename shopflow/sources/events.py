@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopflow.functions.time import parse_event_time
+from shopflow.sources.sinks import NO_VALUE
 from shopflow.sources.tables import table_path
 
 RAW_EVENT_SCHEMA = T.StructType([
@@ -79,4 +80,5 @@ def load_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_events_csv(spark: SparkSession, path: str) -> DataFrame:
     """Scan a headered raw-event CSV export with the declared schema (no inference)."""
     return (spark.read.schema(RAW_EVENT_SCHEMA).option("header", True).option("mode", "PERMISSIVE")
-            .option("escape", '"').csv(path))
+            .option("escape", '"').option("nullValue", NO_VALUE).option("multiLine", True).option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False).csv(path))

@@ -6,12 +6,14 @@ it is an object whose ``price`` is a JSON number or a numeric string.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BAD_BODY = "bad_body"
 BAD_ITEM = "bad_item"
 
+# Sign, digits with an optional fraction, exponent; not 'NaN', '15d' or padded text.
+DECIMAL_TEXT = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _NUMERIC_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
@@ -21,6 +23,8 @@ def _kind(v: Column) -> Column:
 
 def body_items(body: Column) -> Column:
     """Array of item variants; NULL when the body is missing, unparseable, or neither object nor list."""
+    # Of repeated keys in an object the last counts.
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     v = F.try_parse_json(body)
     as_list = F.try_variant_get(v, "$", "array<variant>")
     return F.when(_kind(v).startswith("ARRAY"), as_list).when(_kind(v).startswith("OBJECT"), F.array(v))
@@ -30,7 +34,8 @@ def item_price(item: Column) -> Column:
     """A JSON number, or a string read as a decimal number; otherwise NULL."""
     price = F.try_variant_get(item, "$.price", "variant")
     kind = _kind(price)
-    numeric = kind.isin(*_NUMERIC_KINDS) | kind.startswith("DECIMAL") | (kind == "STRING")
+    decimal = F.try_variant_get(item, "$.price", "string").rlike(DECIMAL_TEXT)
+    numeric = kind.isin(*_NUMERIC_KINDS) | kind.startswith("DECIMAL") | ((kind == "STRING") & decimal)
     return F.when(numeric, F.try_variant_get(item, "$.price", "double"))
 
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: What the CSV readers take an unquoted empty field for, so that it stays apart from quoted empty text.
+NO_VALUE = "\0"
+
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                   dynamic: bool = False) -> DataFrame:
@@ -39,6 +41,8 @@ def write_csv(df: DataFrame, path: str, timestamp_format: str = "yyyy-MM-dd HH:m
      .option("timestampFormat", timestamp_format)
      .option("quoteAll", False)
      .option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False)
      .option("encoding", "UTF-8")
      .csv(path))
 
@@ -51,11 +55,10 @@ def read_csv(spark, path: str, schema: T.StructType,
             .option("timestampNTZFormat", timestamp_format)
             .option("timestampFormat", timestamp_format)
             .option("escape", '"')
+            .option("nullValue", NO_VALUE)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .option("multiLine", True)
             .option("encoding", "UTF-8")
             .option("mode", "FAILFAST")
             .csv(path))
-
-
-def with_date_partition(df: DataFrame, time_col: str, out_col: str = "event_date") -> DataFrame:
-    return df.withColumn(out_col, F.to_date(F.col(time_col)))

@@ -9,7 +9,6 @@ Pass ``{"processingTime": "1 minute"}`` to run continuously.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from shopflow.operators.kernel_model import RbfModel
@@ -27,15 +26,15 @@ def stream_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
 
 
-def _stream(spark: SparkSession, path: str, schema, max_files: int = 1) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(path)
+def _stream(spark: SparkSession, path: str, schema) -> DataFrame:
+    return spark.readStream.schema(schema).parquet(path)
 
 
-def _run(writer, trigger: dict) -> None:
-    query = writer.trigger(**trigger).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+def _run(trigger: dict, *writers) -> None:
+    """Start all queries, then wait for each; under a continuous trigger they run side by side."""
+    queries = [writer.trigger(**trigger).start() for writer in writers]
+    for query in queries:
+        query.awaitTermination()
 
 
 def ingest_stream(raw: DataFrame, clean_path: str, quarantine_path: str, checkpoint_root: str,
@@ -47,10 +46,10 @@ def ingest_stream(raw: DataFrame, clean_path: str, quarantine_path: str, checkpo
     lateness because nothing is aggregated.
     """
     clean = clean_events(raw).withColumn("event_date", F.to_date("event_time"))
-    _run(clean.writeStream.format("parquet").partitionBy("event_date").outputMode("append")
-         .option("path", clean_path).option("checkpointLocation", f"{checkpoint_root}/clean"), trigger)
-    _run(quarantined_events(raw).writeStream.format("parquet").outputMode("append")
-         .option("path", quarantine_path).option("checkpointLocation", f"{checkpoint_root}/quarantine"), trigger)
+    _run(trigger, clean.writeStream.format("parquet").partitionBy("event_date").outputMode("append")
+         .option("path", clean_path).option("checkpointLocation", f"{checkpoint_root}/clean"),
+         quarantined_events(raw).writeStream.format("parquet").outputMode("append")
+         .option("path", quarantine_path).option("checkpointLocation", f"{checkpoint_root}/quarantine"))
 
 
 def stream_ingest_events(spark: SparkSession, data_dir: str, trigger: dict = AVAILABLE_NOW) -> DataFrame:
@@ -74,8 +73,8 @@ def count_stream(raw: DataFrame, table_path_: str, checkpoint: str, trigger: dic
     def publish(batch: DataFrame, _batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(table_path_)
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(publish)
-         .option("checkpointLocation", checkpoint), trigger)
+    _run(trigger, counts.writeStream.outputMode("complete").foreachBatch(publish)
+         .option("checkpointLocation", checkpoint))
 
 
 def stream_bucket_counts(spark: SparkSession, data_dir: str, trigger: dict = AVAILABLE_NOW) -> DataFrame:
@@ -86,36 +85,24 @@ def stream_bucket_counts(spark: SparkSession, data_dir: str, trigger: dict = AVA
     return spark.read.parquet(f"{base}/counts")
 
 
-def _answered_before(spark: SparkSession, out_path: str, batch_id: int) -> DataFrame | None:
-    """Request ids answered by earlier micro-batches (None before the first commit)."""
-    try:
-        done = spark.read.parquet(out_path)
-    except AnalysisException:
-        return None
-    return done.where(F.col("batch_id") < batch_id).select("request_id")
-
-
 def score_stream(requests: DataFrame, model: RbfModel, out_path: str, checkpoint: str,
                  trigger: dict = AVAILABLE_NOW) -> None:
     """Score requests as they arrive, answering each request id once.
 
-    Each micro-batch answers its requests as the batch scorer does (a retried
-    id is answered from its earliest copy), skips ids answered by earlier
-    micro-batches, and writes to its own ``batch_id`` partition with dynamic
-    overwrite - so a replayed batch after a restart replaces its own output
-    and nothing is answered twice.
+    The ids answered so far are kept in the stream's state, so a retried request,
+    which repeats its body, is not answered again. Each micro-batch writes to its
+    own ``batch_id`` partition with dynamic overwrite: a batch that is replayed
+    after a restart replaces its own output.
     """
-    spark = requests.sparkSession
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        answered = _answered_before(spark, out_path, batch_id)
-        fresh = batch if answered is None else batch.join(answered, on="request_id", how="left_anti")
-        scored = score_requests(fresh, model)
+        scored = score_requests(batch, model)
         replies = scored.withColumn("response", response_column()).withColumn("batch_id", F.lit(batch_id))
         (replies.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(out_path))
 
-    _run(requests.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint), trigger)
+    _run(trigger, requests.dropDuplicates(["request_id"]).writeStream.foreachBatch(publish)
+         .option("checkpointLocation", checkpoint))
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str, trigger: dict = AVAILABLE_NOW) -> DataFrame:

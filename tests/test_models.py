@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shopflow.operators import lstm, sarima
 from shopflow.operators.kernel_model import RbfModel
 from shopflow.sources.requests import parse_requests
 
@@ -61,61 +60,3 @@ def test_parse_requests(spark):
                    (2, 0): (19.99, None, None, True), (2, 1): (None, None, None, False),
                    (2, 2): (None, "x", None, False), (2, 3): (None, None, None, False),
                    (2, 4): (None, None, None, False), (7, 0): (2.0, "kreñal", None, True)}
-
-
-def test_ar1_forecast_fixture():
-    mean, var = sarima.forecast(np.array([1.0, 8.0]), np.array([0.5]), 1.0, sarima.Order(1, 0, 0, 0, 0, 0, 12), 3,
-                                start=1)
-    assert mean == pytest.approx([4.0, 2.0, 1.0]) and var == pytest.approx([1.0, 1.25, 1.3125])
-
-
-def test_sarima_recovers_planted_coefficients():
-    rng = np.random.default_rng(0)
-    n = 3000
-    e, y = rng.normal(size=n + 100), np.zeros(n + 100)
-    for t in range(13, n + 100):
-        y[t] = 0.6 * y[t - 1] + 0.3 * y[t - 12] - 0.18 * y[t - 13] + e[t] + 0.4 * e[t - 1]
-    fit = sarima.fit_css(y[100:], sarima.Order(1, 0, 1, 1, 0, 0, 12))
-    assert fit["status"] == "ok"
-    assert fit["params"] == pytest.approx([0.6, 0.3, 0.4], abs=0.06)
-    assert fit["sigma2"] == pytest.approx(1.0, abs=0.1)
-    assert sarima.fit_css(y[:20], sarima.Order())["status"] == "too_short"
-
-
-def test_order_grid_is_lexicographic():
-    grid = sarima.order_grid()
-    assert len(grid) == 729 and grid[0] == sarima.Order(0, 0, 0, 0, 0, 0, 12)
-    assert grid[1] == sarima.Order(0, 0, 0, 0, 0, 1, 12) and grid[-1] == sarima.Order(2, 2, 2, 2, 2, 2, 12)
-
-
-def test_lstm_gradients():
-    w = {k: v.astype(np.float64) for k, v in lstm.init_weights(0).items()}
-    saved = lstm.DTYPE
-    lstm.DTYPE = np.float64
-    try:
-        rng = np.random.default_rng(1)
-        x, y = rng.normal(size=(3, 12)), rng.normal(size=3)
-        _, grads = lstm.loss_and_grads(w, x, y, None)
-        for name in lstm.NAMES:
-            idx = tuple(int(rng.integers(0, s)) for s in lstm.SHAPES[name])
-            plus = {k: v.copy() for k, v in w.items()}
-            minus = {k: v.copy() for k, v in w.items()}
-            plus[name][idx] += 1e-6
-            minus[name][idx] -= 1e-6
-            num = (lstm.loss_and_grads(plus, x, y, None)[0] - lstm.loss_and_grads(minus, x, y, None)[0]) / 2e-6
-            assert grads[name][idx] == pytest.approx(num, rel=1e-3, abs=1e-8)
-    finally:
-        lstm.DTYPE = saved
-    assert sum(int(np.prod(s)) for s in lstm.SHAPES.values()) == 29_345
-
-
-def test_lstm_beats_last_value_on_a_sine(spark):
-    t = np.arange(1500)
-    wave = 0.5 + 0.4 * np.sin(2 * np.pi * t / 24)
-    x = np.stack([wave[i:i + 12] for i in range(len(wave) - 12)])
-    y = wave[12:]
-    rows = [(xi.tolist(), float(yi)) for xi, yi in zip(x, y)]
-    train = spark.createDataFrame(rows[:1200], "x array<double>, y double")
-    result = lstm.train(train, None, epochs=8, batch=32, lr=1e-2, seed=0, shard_rows=100_000)
-    pred = lstm.predict(result.weights, x[1200:])
-    assert np.mean((pred - y[1200:]) ** 2) < np.mean((x[1200:, -1] - y[1200:]) ** 2)
