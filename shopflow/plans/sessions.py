@@ -53,7 +53,7 @@ FROM (SELECT *, bool_or(event_type = 'purchase') OVER (PARTITION BY user_id, use
 GROUP BY user_id, user_session""")
 
 DESCRIBE_EVENT_TIME_SQL = with_clean("""
-SELECT CAST(count(*) AS BIGINT) AS count, make_timestamp(CAST(round(avg(epoch_us(event_time))) AS BIGINT)) AS mean,
+SELECT CAST(count(*) AS BIGINT) AS count, make_timestamp(CAST((2 * sum(epoch_us(event_time)) + count(*)) // (2 * count(*)) AS BIGINT)) AS mean,
        min(event_time) AS min, make_timestamp(CAST(round(quantile_cont(epoch_us(event_time), 0.25)) AS BIGINT)) AS q25,
        make_timestamp(CAST(round(quantile_cont(epoch_us(event_time), 0.5)) AS BIGINT)) AS q50,
        make_timestamp(CAST(round(quantile_cont(epoch_us(event_time), 0.75)) AS BIGINT)) AS q75, max(event_time) AS max
