@@ -48,9 +48,12 @@ def learn_profiles(labelled: DataFrame) -> dict[str, np.ndarray]:
     """A profile for each value of ``lang`` in ``labelled`` (``doc_id``, ``text``, ``lang``, none of them NULL)."""
     spark = labelled.sparkSession
     ship_package(spark)
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = stored(labelled.select("lang", "doc_id").withColumn("nth", F.row_number().over(order))
-                    .filter(F.col("nth") <= DOCS_PER_LANGUAGE).select(F.col("doc_id").alias("chosen_id")))
+    # Ranked in shares first, so that a language that most documents have is thinned out by many tasks.
+    chosen = labelled.select("lang", "doc_id", F.xxhash64("doc_id").alias("draw")).withColumn("share", F.pmod("draw", F.lit(64)))
+    for keys in (["lang", "share"], ["lang"]):
+        nth = F.row_number().over(Window.partitionBy(*keys).orderBy("draw", "doc_id"))
+        chosen = chosen.withColumn("nth", nth).filter(F.col("nth") <= DOCS_PER_LANGUAGE)
+    chosen = stored(chosen.select(F.col("doc_id").alias("chosen_id")))
     sample = labelled.join(broadcast_below(chosen, 1_000_000), F.col("doc_id") == F.col("chosen_id"), "left_semi")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
