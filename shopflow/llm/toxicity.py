@@ -5,9 +5,9 @@ lower a subsequence's weight but do not break it, so ``idxiot`` and ``i.d.i.o.t`
 close to ``idiot``. Landmark words span the Nystroem feature space in which the machine
 is trained on the words of labelled documents. Its decision value is a weighted sum over
 subsequences, so the trained machine is kept as one table of weights and scores any word
-by lookups. The two most toxic words of a document decide, the first counting twice; a
-logistic curve, fitted on labelled documents that the words were not taken from, turns
-that into a score.
+by lookups. The most toxic fiftieth of a document's different words decides, two words at
+least, so that a long text needs more than a chance likeness; a logistic curve, fitted on
+labelled documents that the words were not taken from, turns their mean into a score.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from functools import lru_cache
 from heapq import nlargest
 from itertools import combinations
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -31,7 +32,9 @@ from shopflow.session import ship_package
 #: Labelled documents that the model is fitted on, the first by a hash of their id.
 SAMPLE_DOCS = 12_000
 #: Words that the machine is trained on: those most tied to toxic documents, and others.
-TIED_WORDS, OTHER_WORDS, LANDMARKS = 1_500, 4_000, 256
+TIED_WORDS, OTHER_WORDS, LANDMARKS = 1_500, 4_000, 768
+#: Share of a document's different words that decides, and the least number of them.
+DECIDING_SHARE, LEAST_DECIDING = 0.02, 2
 GAP_DECAY = 0.7
 LETTERS = 64
 #: Longer words are read in overlapping stretches of this many letters.
@@ -88,12 +91,17 @@ class ToxicityModel:
         return out
 
     def most_toxic(self, texts: list[str]) -> list[float]:
-        """For each text the value of its two most toxic words; -1 stands for a missing one."""
+        """For each text the mean value of its most toxic words; -1 stands for a missing one."""
         found = [set(words_of(t)) for t in texts]
         words = sorted({w for f in found for w in f if len(w) >= SHORTEST})
         value = dict(zip(words, (self.values(words) + self.bias).tolist()))
-        top = [nlargest(2, (value[w] for w in f if w in value)) + [-1.0, -1.0] for f in found]
-        return [(2 * first + second) / 3 for first, second, *_ in top]
+        means = []
+        for own in found:
+            known = [value[w] for w in own if w in value]
+            n = max(LEAST_DECIDING, ceil(DECIDING_SHARE * len(known)))
+            top = nlargest(n, known)
+            means.append((sum(top) - (n - len(top))) / n)
+        return means
 
 
 def fit_words(words: list[str], toxic: np.ndarray, clean: np.ndarray) -> ToxicityModel:
