@@ -15,6 +15,7 @@ import tempfile
 import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopflow import __version__
 
@@ -93,6 +94,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def broadcast_small(df: DataFrame, rows: int = 100_000) -> DataFrame:
+    """Store ``df`` and hint its broadcast if it has at most ``rows`` rows; beyond, joins shuffle it.
+
+    For tables of one row per group: a join that shuffles on a few groups would send
+    all rows of a frequent one to a single task.
+    """
+    kept = cut_lineage(df)
+    return F.broadcast(kept) if kept.count() <= rows else kept
+
+
 _SHIPPED: set[int] = set()
 
 
