@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -41,23 +43,74 @@ UNITS = frozenset("""
     kilograms
 """.split())
 NOT_WORD = re.compile(r"[\W_]+")
-PLAIN, NUMBER, UNIT, NAME, NOTHING = range(5)
-MULTIPLIERS = np.array([xxhash.xxh64_intdigest(bytes([k])) | 1 for k in range(WINDOW_WORDS)], dtype=np.uint64)
-PLACEHOLDERS = np.array([0] + [xxhash.xxh64_intdigest(f"<{k}>") for k in (NUMBER, UNIT, NAME)] + [0], dtype=np.uint64)
+PLAIN, NUMBER, UNIT, NAME = range(4)
+MULTIPLIERS = np.array([xxhash.xxh64_intdigest(bytes([k])) | 1 for k in range(64)], dtype=np.uint64)
+PLACEHOLDERS = np.array([0] + [xxhash.xxh64_intdigest(f"<{k}>") for k in (NUMBER, UNIT, NAME)], dtype=np.uint64)
+#: What a character can be: bits that :func:`character` adds up.
+SPACE, LETTER, DIGIT, CAPITAL, SMALL, STOP = (1 << k for k in range(6))
+#: Characters that are read at a time; a longer text is read alone.
+BLOCK_CHARACTERS = 1 << 16
 
 WINDOWS = "array<struct<hash:long,at:int,slots:array<string>>>"
 
 
-def word_kind(word: str) -> tuple[int, str]:
-    """What a word is, and the word without case and punctuation. Names are judged by their capital only."""
-    core = NOT_WORD.sub("", word)
-    if not core:
-        return NOTHING, ""
-    if core[0].isdigit():
-        return NUMBER, core.lower()
-    if core.lower() in UNITS:
-        return UNIT, core.lower()
-    return (NAME if core[0].isupper() and not core.isupper() else PLAIN), core.lower()
+@lru_cache(maxsize=1 << 16)
+def character(code: int) -> tuple[int, int]:
+    """What a character is, and a number for it that ignores case. Digits count as letters too."""
+    c = chr(code)
+    small = c.islower() or c.istitle() and not c.isupper()
+    return (SPACE * c.isspace() | LETTER * c.isalnum() | DIGIT * c.isdigit() | CAPITAL * c.isupper() | SMALL * small
+            | STOP * (c in ".!?:")), xxhash.xxh64_intdigest(c.lower())
+
+
+@dataclass
+class Words:
+    """The words of a text that have a letter or digit: place, hash without case and punctuation, character bits."""
+
+    start: np.ndarray
+    end: np.ndarray
+    hash: np.ndarray
+    first: np.ndarray
+    all: np.ndarray
+    last: np.ndarray
+
+
+def read_words(text: str) -> Words:
+    """Split ``text``, which begins and ends with white space, by array arithmetic over its characters."""
+    codes = np.frombuffer(text.encode("utf-32-le"), dtype="<u4")
+    used = np.flatnonzero(np.bincount(codes))
+    bits, numbers = np.zeros(used[-1] + 1, np.uint8), np.zeros(used[-1] + 1, np.uint64)
+    known = [character(c) for c in used.tolist()]
+    bits[used], numbers[used] = [b for b, _ in known], np.array([n for _, n in known], dtype=np.uint64)
+
+    is_a = bits[codes]
+    blank = is_a & SPACE
+    edges = np.flatnonzero(blank[1:] != blank[:-1]) + 1
+    start, end = edges[::2], edges[1::2]
+    is_letter = (is_a & LETTER) > 0
+    letters = np.flatnonzero(is_letter)
+    before = np.cumsum(is_letter, dtype=np.int64)
+    first, after = before[start - 1], before[end - 1]
+    start, end, first, after = (x[after > first] for x in (start, end, first, after))
+    if not len(start):
+        return Words(start, end, *[np.empty(0, t) for t in (np.uint64, np.uint8, np.uint8, np.uint8)])
+    nth = np.arange(len(letters)) - np.repeat(first, after - first)
+    places = MULTIPLIERS[nth & 63] * (2 * nth + 1).astype(np.uint64)
+    return Words(start, end, np.add.reduceat(numbers[codes[letters]] * places, first), is_a[letters[first]],
+                 np.bitwise_or.reduceat(is_a[letters], first), is_a[end - 1])
+
+
+@lru_cache(maxsize=1)
+def unit_hashes() -> np.ndarray:
+    return np.sort(read_words(f" {' '.join(UNITS)} ").hash)
+
+
+def word_kinds(words: Words) -> np.ndarray:
+    """Number, unit, name or plain word. Names are judged by their capital only."""
+    units = unit_hashes()
+    is_unit = units[np.minimum(np.searchsorted(units, words.hash), len(units) - 1)] == words.hash
+    is_name = (words.first & CAPITAL > 0) & (words.all & SMALL > 0)
+    return np.select([words.first & DIGIT > 0, is_unit, is_name], [NUMBER, UNIT, NAME], PLAIN)
 
 
 def template_windows(texts: list[str], known: np.ndarray | None = None) -> list[list[dict]]:
@@ -66,38 +119,35 @@ def template_windows(texts: list[str], known: np.ndarray | None = None) -> list[
     A capitalised word at the start of a sentence counts as a plain word. ``known`` is the
     bit table of :func:`window_filter`; windows that it rules out are left out.
     """
-    split = [t.split() for t in texts]
-    place = {w: i for i, w in enumerate({w for words in split for w in words})}
-    kinds_cores = [word_kind(w) for w in place]
-    kind_of = np.array([k for k, _ in kinds_cores], dtype=np.int8)
-    hash_of = np.array([xxhash.xxh64_intdigest(c) for _, c in kinds_cores], dtype=np.uint64)
-    core_of = [c for _, c in kinds_cores]
-    ends = np.array([w[-1] in ".!?:" for w in place], dtype=bool)
-
-    out = []
-    for words in split:
-        ids = np.fromiter((place[w] for w in words), dtype=np.int64, count=len(words))
-        ids = ids[kind_of[ids] != NOTHING] if len(ids) else ids
-        n = len(ids) - WINDOW_WORDS + 1
-        if n < 1:
-            out.append([])
-            continue
-        kinds = kind_of[ids].copy()
-        starts = np.concatenate([[True], ends[ids[:-1]]])
-        kinds[starts & (kinds == NAME)] = PLAIN
-        hashes = np.where(kinds == PLAIN, hash_of[ids], PLACEHOLDERS[kinds])
-        window = np.zeros(n, dtype=np.uint64)
-        plain = np.zeros(n, dtype=np.int8)
-        for k in range(WINDOW_WORDS):
-            window += (hashes[k:k + n] ^ (hashes[k:k + n] >> np.uint64(29))) * MULTIPLIERS[k]
-            plain += kinds[k:k + n] == PLAIN
-        use = plain >= LEAST_PLAIN
-        if known is not None:
-            slot = window >> np.uint64(64 - FILTER_BITS)
-            use &= (known[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
-        out.append([{"hash": int(window[i].astype(np.int64)), "at": int(i),
-                     "slots": [core_of[ids[j]] for j in range(i, i + WINDOW_WORDS) if kinds[j] != PLAIN]}
-                    for i in np.flatnonzero(use)])
+    out: list[list[dict]] = [[] for _ in texts]
+    joined = "\n".join(["", *texts, ""])
+    words = read_words(joined)
+    n = len(words.start) - WINDOW_WORDS + 1
+    if n < 1:
+        return out
+    ends = np.cumsum([len(t) + 1 for t in texts])
+    text_of = np.searchsorted(ends, words.start, side="right") if len(texts) > 1 else np.zeros(len(words.start), np.int64)
+    first_word = np.searchsorted(text_of, np.arange(len(texts)))
+
+    kinds = word_kinds(words)
+    opens = np.concatenate([[True], (words.last[:-1] & STOP > 0) | (text_of[1:] != text_of[:-1])])
+    kinds[opens & (kinds == NAME)] = PLAIN
+    hashes = np.where(kinds == PLAIN, words.hash, PLACEHOLDERS[kinds])
+    hashes ^= hashes >> np.uint64(29)
+    window = np.zeros(n, dtype=np.uint64)
+    plain = np.zeros(n, dtype=np.int8)
+    for k in range(WINDOW_WORDS):
+        window += hashes[k:k + n] * MULTIPLIERS[k]
+        plain += kinds[k:k + n] == PLAIN
+    use = (plain >= LEAST_PLAIN) & (text_of[:n] == text_of[WINDOW_WORDS - 1:])
+    if known is not None:
+        slot = window >> np.uint64(64 - FILTER_BITS)
+        use &= (known[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+    for i in np.flatnonzero(use).tolist():
+        slots = [NOT_WORD.sub("", joined[words.start[j]:words.end[j]]).lower()
+                 for j in range(i, i + WINDOW_WORDS) if kinds[j] != PLAIN]
+        out[text_of[i]].append({"hash": int(window[i].astype(np.int64)), "at": int(i - first_word[text_of[i]]), "slots": slots})
     return out
 
 
@@ -110,8 +160,8 @@ def windows_of(rows: DataFrame, key: str, known: np.ndarray | None = None) -> Da
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             found: list[list[dict]] = []
-            for at in range(0, len(texts), 500):
-                found += template_windows(texts.iloc[at:at + 500].tolist(), shared.value)
+            for _, block in texts.groupby(texts.str.len().cumsum() // BLOCK_CHARACTERS):
+                found += template_windows(block.tolist(), shared.value)
             yield pd.Series(found)
 
     text = F.coalesce(F.col("text"), F.lit(""))

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from shopflow.llm.chat import link_tool_calls
-from shopflow.llm.decontamination import contaminated
+from shopflow.llm.decontamination import contaminated, template_windows
 from shopflow.llm.packing import cut, default_vocabulary, pack_documents, plan_slots
 
 TEXTS = [None, "", "Hello  world \n\n it's <|endoftext|> here", "naïve 😀 123abc", "\t tab", "word " * 5_000, "ab " * 2_047, "x" * 9_000, "same", "same"]
@@ -67,6 +67,14 @@ def test_changed_questions_are_found_if_their_slots_agree(spark):
     assert contaminated(docs.limit(0), items).count() == contaminated(docs, items.limit(0)).count() == 0
 
 
+def test_windows_stay_within_texts_and_type_their_words():
+    windows = template_windows(["", "Nobody saw Anna, buy 12KM of silk. Then she left", "a b c d", "one -- two, three (four) FIVE", "x" * 70_000])
+    assert [len(w) for w in windows] == [0, 6, 0, 1, 0]
+    assert [(w["at"], w["slots"]) for w in windows[1]] == [
+        (0, ["anna", "12km"]), (1, ["anna", "12km"]), (2, ["anna", "12km"]), (3, ["12km"]), (4, ["12km"]), (5, [])]
+    assert windows[3] == template_windows(["One two three four five"])[0]
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     # Made up for the test: calls of an invented tool.
     call = lambda i, args, after=None, name="add", conv=1: (conv, i, name, args, after)
