@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions.text import feature_key, is_exactly, level_of
+from shopflow.session import broadcast_small
 
 FIELDS = (("brand", "brand"), ("category_code", "category_code"))
 POSITIVE_TYPE = "purchase"
@@ -72,8 +73,8 @@ def label(col: Column | str, positive: str = POSITIVE_TYPE) -> Column:
 
 
 def slot_lookup(manifest: DataFrame) -> DataFrame:
-    """(feature, slot) for joins; the manifest is a fixed-size model table, so it is broadcast."""
-    return F.broadcast(manifest.select(F.col("feature").alias("_feature"), F.col("slot").alias("_slot")))
+    """(feature, slot) for joins; broadcast if the vocabulary is small."""
+    return broadcast_small(manifest.select(F.col("feature").alias("_feature"), F.col("slot").alias("_slot")))
 
 
 def with_slots(df: DataFrame, manifest: DataFrame, brand_col: str, category_col: str) -> DataFrame:

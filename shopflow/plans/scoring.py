@@ -92,16 +92,7 @@ def reload_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
     original = RbfModel.load(spark, data_dir)
     path = job_output(spark, data_dir, "stored_model")
     original.save(spark, path)
-    model = RbfModel.load(spark, path)
-    params, vectors, manifest = model.tables(spark)
-    named = (vectors.select("sv_id", F.explode("flag_slots").alias("slot"))
-             .join(F.broadcast(manifest), on="slot", how="inner")
-             .groupBy("sv_id").agg(F.array_sort(F.collect_list(F.struct("slot", "feature"))).alias("_f")))
-    return (vectors.join(named, on="sv_id", how="left")
-            .select("sv_id", "dual_coef", "price_scaled",
-                    F.coalesce(F.transform("_f", lambda e: e["feature"]),
-                               F.array().cast("array<string>")).alias("flag_features"),
-                    F.lit(model.gamma).alias("gamma"), F.lit(model.intercept).alias("intercept")))
+    return RbfModel.load(spark, path).described(spark)
 
 
 def _priced_events(spark: SparkSession, data_dir: str, model: RbfModel) -> DataFrame:

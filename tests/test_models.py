@@ -1,4 +1,4 @@
-"""Kernel scorer, request parsing, SARIMA and LSTM on made-up or planted data."""
+"""Kernel scorer, classifier training and request parsing on made-up data."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopflow.operators.kernel_model import RbfModel
+from shopflow.operators.metrics import pr_curve, roc_auc, roc_curve
+from shopflow.operators.svm import fit_rbf_svm
 from shopflow.sources.requests import parse_requests
 
 
@@ -60,3 +62,57 @@ def test_parse_requests(spark):
                    (2, 0): (19.99, None, None, True), (2, 1): (None, None, None, False),
                    (2, 2): (None, "x", None, False), (2, 3): (None, None, None, False),
                    (2, 4): (None, None, None, False), (7, 0): (2.0, "kreñal", None, True)}
+
+
+def _exact_margins(kernel, side, cost):
+    """Margins of the exact soft-margin solution, by steps on the most violating pair."""
+    weight = np.zeros(len(side))
+    for _ in range(100_000):
+        lack = side - kernel @ (weight * side)
+        up = np.where(side > 0, weight < cost, weight > 0)
+        down = np.where(side > 0, weight > 0, weight < cost)
+        i, j = np.where(up, lack, -np.inf).argmax(), np.where(down, lack, np.inf).argmin()
+        if lack[i] - lack[j] < 1e-6:
+            break
+        step = min((lack[i] - lack[j]) / (kernel[i, i] + kernel[j, j] - 2 * kernel[i, j]),
+                   cost - weight[i] if side[i] > 0 else weight[i], weight[j] if side[j] > 0 else cost - weight[j])
+        weight[i] += side[i] * step
+        weight[j] -= side[j] * step
+    return kernel @ (weight * side) + (lack[i] + lack[j]) / 2
+
+
+def test_trained_margins_are_close_to_an_exact_kernel_solution(spark):
+    """With every row as a landmark the kernel is exact, so only the solvers differ.
+
+    The bound follows the difference measured here (0.13); it guards against regressions and
+    is no derived accuracy.
+    """
+    rng = np.random.default_rng(3)
+    brands = ["brand_a", "brand_b", None, "brand_new"]
+    points = [(float(p), brands[b]) for p, b in zip(rng.normal(size=160).round(3), rng.integers(0, 4, 160))]
+    is_bought = [int((p > 0) != (b == "brand_a")) for p, b in points]
+    manifest = spark.createDataFrame([(0, "price"), (1, "brand_a"), (2, "brand_b")], "slot int, feature string")
+    rows = spark.createDataFrame([(y, p, False, {b: 1.0} if b in brands[:2] else {}) for (p, b), y in zip(points[:100], is_bought)],
+                                 "label int, price_scaled double, synthetic boolean, flags map<string,double>")
+    model = fit_rbf_svm(rows, manifest, 0.0, 1.0, gamma=0.7)
+    slot = {"brand_a": 1, "brand_b": 2}
+    asked = spark.createDataFrame([(i, p, slot.get(b)) for i, (p, b) in enumerate(points)], "i int, p double, b int")
+    margins = np.array([r.m for r in asked.select("i", model.margin(F.col("p"), F.col("b"), F.lit(None)).alias("m")).orderBy("i").collect()])
+
+    held_out = slice(100, None)
+    assert ((margins[held_out] > 0) == np.array(is_bought[held_out])).mean() > 0.9
+    price = np.array([p for p, _ in points[:100]])
+    flags = np.array([[b == "brand_a", b == "brand_b"] for _, b in points[:100]], dtype=float)
+    apart = (price[:, None] - price) ** 2 + ((flags[:, None] - flags) ** 2).sum(axis=2)
+    exact = _exact_margins(np.exp(-0.7 * apart), np.where(np.array(is_bought[:100]) > 0, 1.0, -1.0), 1.0)
+    assert np.abs(margins[:100] - exact).max() < 0.2
+
+
+def test_curves_of_ties_and_empty_input(spark):
+    rows = spark.createDataFrame([(1, 0.9), (0, 0.9), (1, 0.5), (0, 0.1)], "label int, score double")
+    assert roc_auc(rows, "label", "score").first()["auc"] == pytest.approx(0.625)
+    assert [(r.fpr, r.tpr) for r in roc_curve(rows, "label", "score", False).orderBy("pos").collect()] == [
+        (0.0, 0.0), (0.5, 0.5), (0.5, 1.0), (1.0, 1.0)]
+    assert {(r.threshold, r.precision, r.recall) for r in pr_curve(rows, "label", "score").collect()} == {
+        (0.9, 0.5, 0.5), (0.5, 2 / 3, 1.0), (0.1, 0.5, 1.0), (None, 1.0, 0.0)}
+    assert roc_auc(rows.limit(0), "label", "score").first()["auc"] is None
