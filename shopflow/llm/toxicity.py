@@ -5,18 +5,19 @@ lower a subsequence's weight but do not break it, so ``idxiot`` and ``i.d.i.o.t`
 close to ``idiot``. Landmark words span the Nystroem feature space in which the machine
 is trained on the words of labelled documents. Its decision value is a weighted sum over
 subsequences, so the trained machine is kept as one table of weights and scores any word
-by lookups. The most toxic fiftieth of a document's different words decides, two words at
-least, so that a long text needs more than a chance likeness; a logistic curve, fitted on
-labelled documents that the words were not taken from, turns their mean into a score.
+by lookups. A document is judged twice: by its worst passage, so that an insult counts the
+same in a text of any length, and by the most toxic fiftieth of all its different words,
+so that many weaker signs add up. For each a logistic curve, fitted on labelled documents
+that the words were not taken from, turns the mean of the deciding words into a score; the
+higher one counts.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import lru_cache
-from heapq import nlargest
 from itertools import combinations
 from math import ceil
 
@@ -35,6 +36,8 @@ SAMPLE_DOCS = 12_000
 TIED_WORDS, OTHER_WORDS, LANDMARKS = 1_500, 4_000, 768
 #: Share of a document's different words that decides, and the least number of them.
 DECIDING_SHARE, LEAST_DECIDING = 0.02, 2
+#: Passages begin every so many words and are twice as long; so many different words decide in each.
+PASSAGE_STEP, PASSAGE_DECIDING = 50, 3
 GAP_DECAY = 0.7
 LETTERS = 64
 #: Longer words are read in overlapping stretches of this many letters.
@@ -65,13 +68,12 @@ def _subsequences(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class ToxicityModel:
-    """Weights by subsequence, and the logistic curve over a document's most toxic words."""
+    """Weights by subsequence, and middle and slope of the logistic curves for passages and whole texts."""
 
     alphabet: dict[str, int]
     weights: np.ndarray
     bias: float = 0.0
-    middle: float = 0.0
-    slope: float = 1.0
+    curves: list[tuple[float, float]] = field(default_factory=lambda: [(0.0, 1.0), (0.0, 1.0)])
 
     def codes(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of the subsequences of words of one length, and their weights."""
@@ -90,17 +92,28 @@ class ToxicityModel:
                 out[part] = self.weights[codes] @ weights
         return out
 
-    def most_toxic(self, texts: list[str]) -> list[float]:
-        """For each text the mean value of its most toxic words; -1 stands for a missing one."""
-        found = [set(words_of(t)) for t in texts]
+    def most_toxic(self, texts: list[str]) -> list[list[float]]:
+        """For each text the mean value of the most toxic words in its worst passage, and in all of it."""
+        found = [words_of(t) for t in texts]
         words = sorted({w for f in found for w in f if len(w) >= SHORTEST})
-        value = dict(zip(words, (self.values(words) + self.bias).tolist()))
+        values = self.values(words) + self.bias
+        order = np.argsort(values, kind="stable")
+        # Words are ranked by value from 1; 0 stands for a missing word, of value -1.
+        rank = {words[i]: place for place, i in enumerate(order.tolist(), 1)}
+        value = [-1.0, *values[order].tolist()]
+
+        def mean_of_highest(ranks: set[int], n: int) -> float:
+            top = sorted(ranks)[-n:]
+            return (sum(value[r] for r in top) - (n - len(top))) / n
+
         means = []
         for own in found:
-            known = [value[w] for w in own if w in value]
-            n = max(LEAST_DECIDING, ceil(DECIDING_SHARE * len(known)))
-            top = nlargest(n, known)
-            means.append((sum(top) - (n - len(top))) / n)
+            ranks = [rank.get(w, 0) for w in own]
+            steps = [sorted(set(ranks[i:i + PASSAGE_STEP]))[-PASSAGE_DECIDING:]
+                     for i in range(0, len(ranks), PASSAGE_STEP)] or [[]]
+            worst = max(mean_of_highest({*step, *after}, PASSAGE_DECIDING) for step, after in zip(steps, [*steps[1:], []]))
+            known = set(ranks) - {0}
+            means.append([worst, mean_of_highest(known, max(LEAST_DECIDING, ceil(DECIDING_SHARE * len(known))))])
         return means
 
 
@@ -147,13 +160,18 @@ def fit_words(words: list[str], toxic: np.ndarray, clean: np.ndarray) -> Toxicit
     return model
 
 
-def fit_curve(values: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Middle and slope of the logistic curve: the cut with the fewest errors, halfway to its neighbours."""
+def fit_curve(values: np.ndarray, toxic: np.ndarray, marked: np.ndarray | bool = False) -> tuple[float, float]:
+    """Middle and slope of the logistic curve: the cut with the fewest errors, halfway to its neighbours.
+
+    Texts that another curve has ``marked`` as toxic stay so; they only decide between cuts that are equal otherwise.
+    """
     if not toxic.any() or toxic.all():
         return (float(values.max(initial=0.0)) + 1.0, 4.0) if not toxic.any() else (float(values.min()) - 1.0, 4.0)
     order = np.argsort(values, kind="stable")
     ranked, is_toxic = values[order], toxic[order]
-    errors = np.concatenate([[0], np.cumsum(is_toxic)]) + np.concatenate([np.cumsum(~is_toxic[::-1])[::-1], [0]])
+    cost = np.where(np.broadcast_to(marked, values.shape)[order], 1, len(values) + 1)
+    missed, wrong = np.cumsum(is_toxic * cost), np.cumsum((~is_toxic * cost)[::-1])[::-1]
+    errors = np.concatenate([[0], missed]) + np.concatenate([wrong, [0]])
     ends = np.concatenate([[ranked[0] - 1], ranked, [ranked[-1] + 1]])
     middles = (ends[:-1] + ends[1:]) / 2
     best = np.flatnonzero(errors == errors.min())
@@ -202,21 +220,24 @@ def learn(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     model = fit_words(words["word"].tolist(), words["toxic"].to_numpy(), words["clean"].to_numpy())
 
     curve = most_toxic_words(sample.filter("for_curve"), model, "is_toxic").toPandas()
-    model.middle, model.slope = fit_curve(curve["value"].to_numpy(float), curve["is_toxic"].to_numpy(bool))
+    toxic = curve["is_toxic"].to_numpy(bool)
+    in_passage, in_all = np.array(curve["value"].tolist(), dtype=float).reshape(-1, 2).T
+    of_all = fit_curve(in_all, toxic)
+    model.curves = [fit_curve(in_passage, toxic, in_all > of_all[0]), of_all]
     return model
 
 
 def most_toxic_words(docs: DataFrame, model: ToxicityModel, *columns: str) -> DataFrame:
-    """``columns`` of ``docs`` with ``value``, that of the most toxic words in each whole text."""
+    """``columns`` of ``docs`` with ``value``, what :meth:`ToxicityModel.most_toxic` finds in each whole text."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
+    @F.pandas_udf("array<double>")
     def value_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            values: list[float] = []
+            values: list[list[float]] = []
             for at in range(0, len(texts), 500):
                 values += shared.value.most_toxic(texts.iloc[at:at + 500].tolist())
-            yield pd.Series(values, dtype="float64")
+            yield pd.Series(values, dtype="object")
 
     return docs.select(*columns, value_of(F.coalesce(F.col("text"), F.lit(""))).alias("value"))
 
@@ -230,8 +251,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     if model is None:
         return docs.select("doc_id", F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
     ship_package(docs.sparkSession)
-    score = 1 / (1 + F.exp(-F.lit(model.slope) * (F.col("value") - F.lit(model.middle))))
-    return (most_toxic_words(docs, model, "doc_id").select("doc_id", score.alias("score"))
+    scores = [1 / (1 + F.exp(-F.lit(slope) * (F.col("value")[i] - F.lit(middle))))
+              for i, (middle, slope) in enumerate(model.curves)]
+    return (most_toxic_words(docs, model, "doc_id").select("doc_id", F.greatest(*scores).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import product
 
 from shopflow.llm import language_id, secrets, toxicity, url_filter
 from shopflow.llm.storage import read_table
@@ -37,6 +38,11 @@ def test_toxicity_finds_gapped_insults(spark):
         (i and i + 10, t) for i, t in ODD]], "doc_id long, text string")
     predicted = {r.doc_id: r.predicted for r in toxicity.score_toxicity(new, model).collect()}
     assert predicted == {1: 1, 2: 1, 3: 0, 11: 0, 12: 0, 13: 0, 14: 0, None: 0}
+    # Made up for the test: a thousand different harmless words, with and without two insults in their midst.
+    many = ["".join(w) for w in product(plain, repeat=3)]
+    long = [(1, " ".join(many)), (2, " ".join([*many[:500], "you idiot and moron", *many[500:]]))]
+    long = toxicity.score_toxicity(spark.createDataFrame(long, "doc_id long, text string"), model)
+    assert {r.doc_id: r.predicted for r in long.collect()} == {1: 0, 2: 1}
     assert toxicity.learn(docs, labels.limit(0)) is None
     assert {r.score for r in toxicity.score_toxicity(new, None).collect()} == {0.0}
 
