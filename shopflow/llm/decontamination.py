@@ -3,8 +3,9 @@
 Texts become templates: numbers, names and units are replaced by typed placeholders.
 Windows of five template words are hashed and joined with those of the benchmark. What
 stood in the placeholders must then agree: along one alignment, the same value of the
-question always has the same counterpart in the document. The share of a question's
-windows that are found this way decides.
+question always has the same counterpart in the document. A capitalised word that opens a
+sentence may be a name or not, so windows that hold one are read both ways. The share of a
+question's windows that are found this way decides.
 """
 
 from __future__ import annotations
@@ -51,7 +52,7 @@ SPACE, LETTER, DIGIT, CAPITAL, SMALL, STOP = (1 << k for k in range(6))
 #: Characters that are read at a time; a longer text is read alone.
 BLOCK_CHARACTERS = 1 << 16
 
-WINDOWS = "array<struct<hash:long,at:int,slots:array<string>>>"
+WINDOWS = "array<struct<hash:long,at:int,named:boolean,slots:array<string>>>"
 
 
 @lru_cache(maxsize=1 << 16)
@@ -113,11 +114,12 @@ def word_kinds(words: Words) -> np.ndarray:
     return np.select([words.first & DIGIT > 0, is_unit, is_name], [NUMBER, UNIT, NAME], PLAIN)
 
 
-def template_windows(texts: list[str], known: np.ndarray | None = None) -> list[list[dict]]:
+def template_windows(texts: list[str], known: np.ndarray | None = None, both_ways: bool = False) -> list[list[dict]]:
     """The windows of each text: hash, position among its words, and what the placeholders replaced.
 
-    A capitalised word at the start of a sentence counts as a plain word. ``known`` is the
-    bit table of :func:`window_filter`; windows that it rules out are left out.
+    A capitalised word at the start of a sentence counts as a plain word. If ``both_ways``,
+    windows with such a word come once more, marked ``named``, where it counts as a name.
+    ``known`` is the bit table of :func:`window_filter`; windows that it rules out are left out.
     """
     out: list[list[dict]] = [[] for _ in texts]
     joined = "\n".join(["", *texts, ""])
@@ -131,28 +133,34 @@ def template_windows(texts: list[str], known: np.ndarray | None = None) -> list[
 
     kinds = word_kinds(words)
     opens = np.concatenate([[True], (words.last[:-1] & STOP > 0) | (text_of[1:] != text_of[:-1])])
-    kinds[opens & (kinds == NAME)] = PLAIN
-    hashes = np.where(kinds == PLAIN, words.hash, PLACEHOLDERS[kinds])
-    hashes ^= hashes >> np.uint64(29)
-    window = np.zeros(n, dtype=np.uint64)
-    plain = np.zeros(n, dtype=np.int8)
-    for k in range(WINDOW_WORDS):
-        window += hashes[k:k + n] * MULTIPLIERS[k]
-        plain += kinds[k:k + n] == PLAIN
-    use = (plain >= LEAST_PLAIN) & (text_of[:n] == text_of[WINDOW_WORDS - 1:])
-    if known is not None:
-        slot = window >> np.uint64(64 - FILTER_BITS)
-        use &= (known[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
-
-    for i in np.flatnonzero(use).tolist():
-        slots = [NOT_WORD.sub("", joined[words.start[j]:words.end[j]]).lower()
-                 for j in range(i, i + WINDOW_WORDS) if kinds[j] != PLAIN]
-        out[text_of[i]].append({"hash": int(window[i].astype(np.int64)), "at": int(i - first_word[text_of[i]]), "slots": slots})
+    openers = opens & (kinds == NAME)
+    same_text = text_of[:n] == text_of[WINDOW_WORDS - 1:]
+    for named in (False, True) if both_ways else (False,):
+        read = kinds if named else np.where(openers, PLAIN, kinds)
+        hashes = np.where(read == PLAIN, words.hash, PLACEHOLDERS[read])
+        hashes ^= hashes >> np.uint64(29)
+        window = np.zeros(n, dtype=np.uint64)
+        plain = np.zeros(n, dtype=np.int8)
+        use = np.full(n, not named)
+        for k in range(WINDOW_WORDS):
+            window += hashes[k:k + n] * MULTIPLIERS[k]
+            plain += read[k:k + n] == PLAIN
+            use |= openers[k:k + n]
+        use &= (plain >= LEAST_PLAIN) & same_text
+        if known is not None:
+            slot = window >> np.uint64(64 - FILTER_BITS)
+            use &= (known[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+        for i in np.flatnonzero(use).tolist():
+            slots = [NOT_WORD.sub("", joined[words.start[j]:words.end[j]]).lower()
+                     for j in range(i, i + WINDOW_WORDS) if read[j] != PLAIN]
+            out[text_of[i]].append({"hash": int(window[i].astype(np.int64)), "at": int(i - first_word[text_of[i]]),
+                                    "named": named, "slots": slots})
     return out
 
 
 def windows_of(rows: DataFrame, key: str, known: np.ndarray | None = None) -> DataFrame:
-    """One row per window of the column ``text``: ``key``, ``hash``, ``at`` and ``slots``."""
+    """One row per window of the column ``text``: ``key``, ``hash``, ``at``, ``named`` and ``slots``."""
     ship_package(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(known)
 
@@ -161,7 +169,7 @@ def windows_of(rows: DataFrame, key: str, known: np.ndarray | None = None) -> Da
         for texts in batches:
             found: list[list[dict]] = []
             for _, block in texts.groupby(texts.str.len().cumsum() // BLOCK_CHARACTERS):
-                found += template_windows(block.tolist(), shared.value)
+                found += template_windows(block.tolist(), shared.value, both_ways=True)
             yield pd.Series(found)
 
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -187,18 +195,31 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     text. Empty tables give an empty result.
     """
     asked = stored(windows_of(benchmark.filter(F.col("item_id").isNotNull()), "item_id")
-                   .select("item_id", "hash", F.col("at").alias("item_at"), F.col("slots").alias("item_slots")))
+                   .select("item_id", "hash", F.col("at").alias("item_at"), F.col("named").alias("item_named"),
+                           F.col("slots").alias("item_slots")))
     sizes = asked.groupBy("item_id").agg(F.countDistinct("item_at").alias("n_windows"))
     pairs = F.arrays_zip(F.col("item_slots").alias("a"), F.col("slots").alias("b"))
+    named = F.col("named") | F.col("item_named")
     aligned = (windows_of(docs.filter(F.col("doc_id").isNotNull()), "doc_id", window_filter(asked))
                .join(broadcast_below(asked, BROADCAST_ROWS), "hash")
                .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
-               .agg(F.collect_set("item_at").alias("found"),
-                    F.array_distinct(F.flatten(F.collect_set(pairs))).alias("slots")))
+               .agg(F.collect_set(F.when(~named, F.col("item_at"))).alias("found"),
+                    F.array_distinct(F.flatten(F.collect_set(F.when(~named, pairs)))).alias("slots"),
+                    F.collect_set(F.when(named, F.struct("item_at", pairs.alias("pairs")))).alias("named")))
     one_way = F.size(F.array_distinct(F.transform("slots", lambda s: s["a"]))) == F.size("slots")
+    # Sentence openers read as names must agree with the other slots, or else among themselves;
+    # a window where they do not is not found this way, but does not speak against the others.
+    differs = lambda among, s: F.exists(among, lambda t: (t["a"] == s["a"]) & (t["b"] != s["b"]))
+    settled = lambda s: F.exists("slots", lambda t: t["a"] == s["a"])
+    aligned = (aligned.filter(one_way)
+               .withColumn("openers", F.array_distinct(F.flatten(F.transform("named", lambda w: w["pairs"]))))
+               .withColumn("wrong", F.filter("openers", lambda s: differs("slots", s) | ~settled(s) & differs("openers", s)))
+               .withColumn("named", F.filter("named", lambda w: ~F.exists(w["pairs"], lambda s: F.array_contains("wrong", s))))
+               .withColumn("found", F.array_union("found", F.transform("named", lambda w: w["item_at"])))
+               .withColumn("slots", F.array_union("slots", F.flatten(F.transform("named", lambda w: w["pairs"])))))
     changed = F.exists("slots", lambda s: s["a"] != s["b"])
     covered = F.size(F.array_distinct(F.flatten(F.collect_set("found")))) / F.first("n_windows")
-    return (aligned.filter(one_way).join(sizes, "item_id")
+    return (aligned.join(sizes, "item_id")
             .groupBy("doc_id", "item_id").agg(covered.alias("covered"), F.max(changed).alias("changed"))
             .filter(F.col("covered") >= LEAST_COVERED))
 

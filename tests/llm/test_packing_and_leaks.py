@@ -67,6 +67,20 @@ def test_changed_questions_are_found_if_their_slots_agree(spark):
     assert contaminated(docs.limit(0), items).count() == contaminated(docs, items.limit(0)).count() == 0
 
 
+def test_names_that_open_sentences_may_change(spark):
+    question = ("{0} has {2} apples. {0} gives {3} apples to {1}. {0} then buys {4} more apples. "
+                "How many apples does {0} have now?")
+    mixed = question.format("Anna", "Bob", 30, 8, 9).replace("Anna then", "Carla then").replace("Anna has", "Dora has")
+    items = spark.createDataFrame([(1, question.format("Maria", "Tom", 12, 5, 7)), (2, "The red fox ran home. The old dog slept all day long.")],
+                                  "item_id long, text string")
+    docs = spark.createDataFrame([
+        (1, "Solve this. " + question.format("Anna", "Bob", 30, 8, 9)), (2, question.format("Maria", "Tom", 12, 5, 7)), (3, mixed),
+        (4, "This red fox ran home. The old dog slept all day long.")], "doc_id long, text string")
+    found = {(r.doc_id, r.item_id): (r.changed, round(r.covered, 2)) for r in contaminated(docs, items).collect()}
+    assert found[1, 1] == (True, 0.79) and found[2, 1] == (False, 1.0) and found[4, 2][1] == 0.88
+    assert found.get((3, 1), (True, 0))[1] < 0.79
+
+
 def test_windows_stay_within_texts_and_type_their_words():
     windows = template_windows(["", "Nobody saw Anna, buy 12KM of silk. Then she left", "a b c d", "one -- two, three (four) FIVE", "x" * 70_000])
     assert [len(w) for w in windows] == [0, 6, 0, 1, 0]
