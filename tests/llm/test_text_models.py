@@ -65,6 +65,16 @@ def test_urls_by_rule_and_by_model(spark):
     assert url_filter.filter_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0
 
 
+def test_url_models_learn_from_all_decided_urls(spark, monkeypatch):
+    rules = {"good.net/": "allow", "bad.net/": "block"}
+    pages = [(i, f"https://{host}/{word}/{i}") for i in range(60) for host, word in [("good.net", "news"), ("bad.net", "casino")]]
+    pages = spark.createDataFrame([*pages, (900, "https://other.org/casino/5"), (901, "https://other.org/news/5")], "page_id long, url string")
+    scores = lambda: {r.page_id: round(r.score, 9) for r in url_filter.filter_urls(pages, rules).filter("rule IS NULL").collect()}
+    of_all = scores()
+    monkeypatch.setattr(url_filter, "SAMPLE_URLS", 10)
+    assert scores() == of_all
+
+
 def test_formats_are_inferred_from_examples(spark):
     # Made up for the test: random hexadecimal strings in the place of credentials.
     random.seed(4)
