@@ -75,6 +75,16 @@ def test_url_models_learn_from_all_decided_urls(spark, monkeypatch):
     assert scores() == of_all
 
 
+def test_urls_that_differ_in_case_are_each_judged(spark):
+    rules = {"good.net/news": "allow", "bad.net/": "block"}
+    pages = [(i, f"https://{host}/{i}") for i in range(60) for host in ("good.net/news", "bad.net/casino")]
+    pages += [(900, "https://good.net/NEWS/1"), (901, "good.net/news/2")]
+    for rows in (pages, pages[::-1]):
+        found = url_filter.filter_urls(spark.createDataFrame(rows, "page_id long, url string").coalesce(1), rules)
+        found = {r.page_id: r for r in found.filter("page_id >= 900").collect()}
+        assert all(found[i].rule is None and found[i].score > 0 and found[i].verdict == "allow" for i in (900, 901))
+
+
 def test_formats_are_inferred_from_examples(spark):
     # Made up for the test: random hexadecimal strings in the place of credentials.
     random.seed(4)
