@@ -44,9 +44,12 @@ BARS = (2, 16)
 COUNTS = "lang string, phrase string, f long"
 #: Bits of a table of phrases (4 MB).
 TABLE_BITS = 1 << 25
-#: Words counted together in a task, and bytes split into words at a time.
-BLOCK_WORDS = 1 << 22
+#: Words counted together in a task, texts read between two looks at their number, bytes split into words at a
+#: time, and rows handed over at a time. They bound a task's memory.
+BLOCK_WORDS = 1 << 21
+BLOCK_TEXTS = 500
 BLOCK_BYTES = 1 << 22
+BLOCK_ROWS = 1 << 16
 
 #: A byte that no UTF-8 text holds stands for the end of a piece.
 BREAK = b"\xff"
@@ -134,13 +137,19 @@ def _count_block(lang: str, numbers: np.ndarray, words: pa.Array, hashes: np.nda
                 left = left[table.has(phrase_keys(seed, parts))]
             passed[left] = True
         starts = starts[passed]
-    code = numbers[starts].astype(np.int64)
+    code, before = numbers[starts].astype(np.int64), []
     for k in range(1, length):
         if k > 1:  # keeps the code within 64 bits
-            code = np.unique(code, return_inverse=True)[1]
+            codes, code = np.unique(code, return_inverse=True)
+            before.append(codes)
         code = code * len(words) + numbers[starts + k]
-    _, first, counts = np.unique(code, return_index=True, return_counts=True)
-    columns = [words.take(pa.array(numbers[starts[first] + k])) for k in range(length)]
+    code, counts = np.unique(code, return_counts=True)
+    columns = []
+    for k in range(length - 1, 0, -1):
+        code, last = np.divmod(code, len(words))
+        columns.insert(0, words.take(pa.array(last)))
+        code = before.pop()[code] if k > 1 else code
+    columns.insert(0, words.take(pa.array(code)))
     phrases = pc.binary_join_element_wise(*columns, b" ").cast(pa.string())
     if length == 1:  # the empty phrase stands for all words
         phrases = pa.concat_arrays([phrases, pa.array([""])])
@@ -166,21 +175,23 @@ def count_phrases(texts: DataFrame, length: int, ways: Ways, min_count: int) ->
             words = pa.array(vocabulary, pa.binary())
             hashes = _hashes(list(vocabulary)) if shared.value else np.empty(0, dtype=np.uint64)
             for lang, numbers in blocks.items():
-                yield _count_block(lang, np.concatenate(numbers), words, hashes, length, shared.value)
+                rows = _count_block(lang, np.concatenate(numbers), words, hashes, length, shared.value)
+                yield from (rows.slice(at, BLOCK_ROWS) for at in range(0, rows.num_rows, BLOCK_ROWS))
 
         vocabulary, blocks, size = None, None, 0
         new()
         for batch in batches:
-            of_lang = defaultdict(list)
-            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
-                of_lang[lang].append(text)
-            for lang, some in of_lang.items():
-                for numbers in _word_numbers(b"\n".join(some) + b"\n", vocabulary):
-                    blocks[lang].append(numbers)
-                    size += len(numbers)
-            if size >= BLOCK_WORDS:
-                yield from counted()
-                new()
+            for at in range(0, batch.num_rows, BLOCK_TEXTS):
+                some, of_lang = batch.slice(at, BLOCK_TEXTS), defaultdict(list)
+                for lang, text in zip(some.column("lang").to_pylist(), some.column("text").to_pylist()):
+                    of_lang[lang].append(text)
+                for lang, its_texts in of_lang.items():
+                    for numbers in _word_numbers(b"\n".join(its_texts) + b"\n", vocabulary):
+                        blocks[lang].append(numbers)
+                        size += len(numbers)
+                if size >= BLOCK_WORDS:
+                    yield from counted()
+                    new()
         if size:
             yield from counted()
 
