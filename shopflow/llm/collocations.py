@@ -51,10 +51,10 @@ BLOCK_TEXTS = 500
 BLOCK_BYTES = 1 << 22
 BLOCK_ROWS = 1 << 16
 
-#: A byte that no UTF-8 text holds stands for the end of a piece.
-BREAK = b"\xff"
+#: A byte that no UTF-8 text holds stands for the end of a piece; the empty word lies between two spaces.
+BREAK, EMPTY = b"\xff", b""
 PIECE_ENDS = b".,;:!?\n\v\f\r"
-_BYTES = bytes.maketrans(PIECE_ENDS, BREAK * len(PIECE_ENDS)).translate(
+_BYTES = bytes.maketrans(PIECE_ENDS + b"\t", BREAK * len(PIECE_ENDS) + b" ").translate(
     bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256)))
 
 
@@ -100,7 +100,10 @@ def phrase_table(phrases: DataFrame, length: int) -> PhraseTable:
 
 
 class _Vocabulary(dict):
-    """Numbers words in the order in which they are first met."""
+    """Numbers words in the order in which they are first met; 0 and 1 are the end of a piece and the empty word."""
+
+    def __init__(self) -> None:
+        super().__init__({BREAK: 0, EMPTY: 1})
 
     def __missing__(self, word: bytes) -> int:
         self[word] = number = len(self)
@@ -113,8 +116,12 @@ def _word_numbers(text: bytes, vocabulary: _Vocabulary) -> Iterator[np.ndarray]:
     while start < len(text):
         end = text.find(b" ", start + BLOCK_BYTES)
         end = len(text) if end < 0 else end
-        words = text[start:end].translate(_BYTES).replace(BREAK, b" " + BREAK + b" ").split()
-        yield np.fromiter(map(vocabulary.__getitem__, words), dtype=np.int32, count=len(words))
+        block = text[start:end].translate(_BYTES).replace(BREAK, b" " + BREAK + b" ")
+        words = pc.split_pattern(pa.array([block], pa.binary()), pattern=b" ").values.dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        numbers = np.fromiter(map(vocabulary.__getitem__, distinct), dtype=np.int32, count=len(distinct))
+        numbers = numbers[words.indices.to_numpy()]
+        yield numbers[numbers != 1]
         start = end
 
 
@@ -169,7 +176,7 @@ def count_phrases(texts: DataFrame, length: int, ways: Ways, min_count: int) ->
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def new() -> None:
             nonlocal vocabulary, blocks, size
-            vocabulary, blocks, size = _Vocabulary({BREAK: 0}), defaultdict(list), 0
+            vocabulary, blocks, size = _Vocabulary(), defaultdict(list), 0
 
         def counted() -> Iterator[pa.RecordBatch]:
             words = pa.array(vocabulary, pa.binary())

@@ -67,9 +67,9 @@ def test_bars_and_blocks_do_not_change_the_result(spark, monkeypatch):
     want = brute_force(rows, 12, 3)
     assert found(spark, rows, top=12, min_count=3, bars=(1,)) == want
     assert found(spark, rows, top=12, min_count=3, bars=()) == want
-    words = list(module._word_numbers(b"one two. three four", module._Vocabulary({module.BREAK: 0})))
+    words = list(module._word_numbers(b"one two. three four", module._Vocabulary()))
     monkeypatch.setattr(module, "BLOCK_BYTES", 2)
-    split = list(module._word_numbers(b"one two. three four", module._Vocabulary({module.BREAK: 0})))
+    split = list(module._word_numbers(b"one two. three four", module._Vocabulary()))
     assert len(split) > 1 and sum(map(list, split), []) == sum(map(list, words), [])
 
 
