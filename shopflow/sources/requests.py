@@ -39,6 +39,16 @@ def item_price(item: Column) -> Column:
     return F.when(numeric, F.try_variant_get(item, "$.price", "double"))
 
 
+def item_text(item: Column, field: str) -> Column:
+    """A field of an item if it is JSON text; otherwise NULL."""
+    value = F.try_variant_get(item, f"$.{field}", "variant")
+    return F.when(_kind(value) == "STRING", F.try_variant_get(item, f"$.{field}", "string"))
+
+
+def is_object(item: Column) -> Column:
+    return _kind(item).startswith("OBJECT")
+
+
 def parse_requests(requests: DataFrame, body_col: str = "body") -> DataFrame:
     """One row per item of each body, keeping its position (``item_pos`` from 0).
 

@@ -3,6 +3,7 @@ test-data folder from TEST_DATA_DIR, and DuckDB over the same tables."""
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -12,7 +13,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["store_events", "interval_counts", "scoring_requests", "feature_slots",
+TABLES = ["store_events", "interval_counts", "count_archive", "issued_forecasts", "scoring_requests", "feature_slots",
           "support_vectors", "model_params"]
 
 
@@ -67,6 +68,8 @@ def _norm(v):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if type(v) is datetime.date:
+        return datetime.datetime(v.year, v.month, v.day)
     if getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
     return v
