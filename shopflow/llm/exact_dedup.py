@@ -1,6 +1,7 @@
 """Exact duplicates: documents whose texts are equal but for white space.
 
-Documents are grouped by a 128-bit content hash. The same aggregation carries the
+Documents are grouped by a 128-bit content hash. Hashes are counted first, so that only
+texts whose hash repeats are compared. The comparison is an aggregation that carries the
 smallest and the largest text of each group: where these are equal, so are all bytes
 between them, and the group is proven. Groups that fail this proof (hash collisions)
 are grouped again by the text itself. All steps combine before the shuffle, so a group
@@ -49,7 +50,8 @@ def exact_duplicates(docs: DataFrame, hash_of: Callable[[Column], Column] = cont
             .withColumn("text_sha256", F.sha2("body", 256))
             .withColumn("hash", hash_of(F.col("text_sha256"))))
 
-    groups = stored(_best(rows, "hash").filter("group_size > 1")
+    repeated = stored(rows.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash"))
+    groups = stored(_best(rows.join(repeated, "hash", "left_semi"), "hash")
                     .select("hash", "group_size", "best.keep_id", "proven"))
     judged = rows.drop("body", "n_code_points").join(groups, "hash", "left")
     collided = groups.filter(~F.col("proven")).select("hash")

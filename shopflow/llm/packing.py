@@ -20,6 +20,7 @@ import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from shopflow.llm.storage import read_table, stored
 from shopflow.session import ship_package
@@ -31,7 +32,7 @@ VOCABULARY = "byte_bpe_50k.json"
 RANK_ROWS = 100_000
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-PIECES = "array<struct<piece:int,start:long,length:long,ids_crc32:long>>"
+PIECES = "array<struct<piece:int,start:long,length:long,ids_crc32:long,ids:array<int>>>"
 PLAN = "length long, first_rank long, last_rank long, in_sequence long, first_sequence long, first_offset long"
 
 
@@ -48,17 +49,30 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=2)
+def load_tokenizer(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
+def token_ids(text: str, path: str) -> list[int]:
+    """Ids of a text; the slower tokenizer reads what overflows the faster one's stack, such as a million blanks."""
+    try:
+        return load_encoding(path).encode(text, allowed_special="all")
+    except ValueError:
+        return load_tokenizer(path).encode(text, add_special_tokens=False).ids
+
+
 def cut(n_tokens: int, capacity: int) -> list[tuple[int, int]]:
     """Start and length of a document's pieces: all full but the first, which takes what is over."""
     ends = range((n_tokens - 1) % capacity + 1, n_tokens + 1, capacity)
     return [(max(0, end - capacity), end - max(0, end - capacity)) for end in ends]
 
 
-def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS, with_ids: bool = False) -> DataFrame:
     """Tokenize whole texts, end each with token 0 and cut those longer than ``capacity``.
 
     Returns ``doc_id``, ``piece``, ``start``, ``length`` and ``ids_crc32`` (of the ids as
-    little-endian 32-bit numbers). ``vocabulary`` is a local path on the submitting machine;
+    little-endian 32-bit numbers), and the ``ids`` themselves if asked. ``vocabulary`` is a local path on the submitting machine;
     Spark sends the file to the executors.
     """
     spark = docs.sparkSession
@@ -68,19 +82,20 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKE
 
     @F.pandas_udf(PIECES)
     def pieces_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoding = load_encoding(SparkFiles.get(name))
+        path = SparkFiles.get(name)
         for texts in batches:
             out = []
             for text in texts:
-                ids = encoding.encode(text, allowed_special="all")
-                ids.append(END_OF_DOCUMENT)
+                ids = [*token_ids(text, path), END_OF_DOCUMENT]
                 raw = struct.pack(f"<{len(ids)}I", *ids)
-                out.append([{"piece": i, "start": at, "length": n, "ids_crc32": zlib.crc32(raw[4 * at:4 * (at + n)])}
+                out.append([{"piece": i, "start": at, "length": n, "ids_crc32": zlib.crc32(raw[4 * at:4 * (at + n)]),
+                             "ids": ids[at:at + n] if with_ids else None}
                             for i, (at, n) in enumerate(cut(len(ids), capacity))])
             yield pd.Series(out)
 
     text = F.coalesce(F.col("text"), F.lit(""))
-    return docs.select("doc_id", F.explode(pieces_of(text)).alias("p")).select("doc_id", "p.*")
+    pieces = docs.select("doc_id", F.explode(pieces_of(text)).alias("p")).select("doc_id", "p.*")
+    return pieces if with_ids else pieces.drop("ids")
 
 
 def plan_slots(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> list[tuple[int, ...]]:
@@ -152,12 +167,12 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
             .select(*pieces.columns, "sequence_id", "offset"))
 
 
-def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS, with_ids: bool = False) -> DataFrame:
     """Tokenize and pack ``docs`` (``doc_id``, ``text``; other columns are ignored).
 
-    A NULL or empty text is the end token alone. An empty table gives an empty result.
+    With ``with_ids`` each piece carries its token ids, ready for training. A NULL or empty text is the end token alone. An empty table gives an empty result.
     """
-    return pack(token_pieces(docs, vocabulary, capacity), capacity)
+    return pack(token_pieces(docs, vocabulary, capacity, with_ids), capacity)
 
 
 def default_vocabulary() -> str:

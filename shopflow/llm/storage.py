@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +26,18 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_id(docs: DataFrame) -> DataFrame:
+    """Add ``row_id``, unique for every row also where ``doc_id`` repeats or is NULL, and ordered by ``doc_id`` first.
+
+    It is the row's place in its file, so ``docs`` that are not read from Parquet files as they are get stored first.
+    """
+    place = [F.col("doc_id"), F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")]
+    try:
+        return docs.select("*", F.struct(*place).alias("row_id"))
+    except AnalysisException:
+        return stored(docs).select("*", F.struct(*place).alias("row_id"))
+
+
 def broadcast_below(df: DataFrame, rows: int) -> DataFrame:
     """Hint a broadcast of the stored table ``df`` if it has at most ``rows`` rows; else joins shuffle it."""
     return F.broadcast(df) if df.count() <= rows else df
