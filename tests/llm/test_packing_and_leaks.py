@@ -37,6 +37,17 @@ def test_pieces_carry_the_ids_of_the_tokenizer(spark):
     assert pack_documents(docs.limit(0), default_vocabulary()).count() == 0
 
 
+def test_texts_that_overflow_the_fast_tokenizer(spark):
+    """A million blanks or line breaks are packed with the ids of the slower tokenizer."""
+    texts = [" " * 1_000_000 + "end", "\n" * 1_000_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = pack_documents(docs, default_vocabulary(), with_ids=True).orderBy("doc_id", "piece").collect()
+    tokenizer = Tokenizer.from_file(default_vocabulary())
+    for i, text in enumerate(texts):
+        ids = [x for r in rows if r.doc_id == i for x in r.ids]
+        assert ids == tokenizer.encode(text, add_special_tokens=False).ids + [0]
+
+
 def test_cut_leaves_the_rest_in_the_first_piece():
     assert cut(5, 2) == [(0, 1), (1, 2), (3, 2)] and cut(4, 2) == [(0, 2), (2, 2)] and cut(1, 2) == [(0, 1)]
 
@@ -112,6 +123,22 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert by_id[2, "c0"].problem == "result without a call" and json.loads(by_id[2, "c0"].json)["name"] is None
 
 
+def test_stages_drop_rows_and_not_ids(spark, data_root):
+    """Ids repeat or are NULL: every unique text stays, and one row of each group of copies."""
+    path = os.path.join(data_root, "sf0.001")
+    text = lambda i: " ".join(f"w{(i * 7919 + k * k * 31) % 9973}" for k in range(60))
+    rows = [(1, text(1)), (1, text(2)), (2, text(2)), (2, text(2)), (None, text(3)), (None, text(4)), (None, text(4)), (5, text(5)), (5, None), (6, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = lambda stage, frame: sorted((r.text or "" for r in stage(spark, frame, path).collect()))
+    want = sorted(["", *map(text, range(1, 6))])
+    assert kept(corpus_pipeline.drop_exact_copies, docs) == want
+    assert kept(corpus_pipeline.drop_near_copies, docs) == want
+    assert kept(corpus_pipeline.drop_contaminated, docs) == sorted(r[1] or "" for r in rows)
+    assert kept(corpus_pipeline.drop_toxic, docs) == sorted(r[1] or "" for r in rows)
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0), path).count() == 0
+
+
 def test_pipeline_keeps_columns_and_drops_copies(spark, data_root):
     path = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(f"{path}/documents.parquet")
