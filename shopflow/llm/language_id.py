@@ -32,6 +32,8 @@ def ngrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     Case is ignored; whatever stands between two words counts as one blank.
     """
     letters = NOT_LETTERS.sub(" ", (text or "").lower()).strip()
+    if not letters.replace(" ", "").isalpha():  # signs such as a raised two or a Roman numeral are numbers
+        letters = " ".join("".join(c if c.isalpha() else " " for c in letters).split())
     if not letters:
         return np.empty(0, np.int64), np.empty(0, np.int64)
     one = np.frombuffer(f" {letters} ".encode("utf-32-le"), dtype="<u4").astype(np.int64)

@@ -96,3 +96,8 @@ def test_formats_are_inferred_from_examples(spark):
     assert [s.kind for s in found[500]] == ["format"] and found[501] == found[502] == []
     assert [(s.kind, s.start, s.end) for s in found[503]] == [("access", 7, 23)]
     assert all(f[0].kind == "assign" and rows[i][1][f[0].start:f[0].end].startswith("token = '") for i, f in found.items() if i < 120)
+
+
+def test_numbers_are_no_letters():
+    assert all(len(language_id.ngrams(text)[0]) == 0 for text in ("½ ²", "Ⅷ", "12 _", None))
+    assert [list(x) for x in language_id.ngrams("a² b")] == [list(x) for x in language_id.ngrams("A b")]
