@@ -212,8 +212,8 @@ FROM (SELECT g, g AS {name}, count(*) AS n, quantile_cont(x, 0.25) AS q1, quanti
 
 
 def price_box_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Box-plot statistics of price per exact event type."""
-    ev = load_clean_events(spark, data_dir).where(F.col("event_type").isNotNull())
+    """Box-plot statistics of price per exact event type; a type without any price has no row."""
+    ev = load_clean_events(spark, data_dir).where("event_type IS NOT NULL AND price IS NOT NULL")
     return profile.box_stats(ev, "event_type", "price")
 
 

@@ -13,7 +13,7 @@ from shopflow.functions.time import parse_event_time
 from shopflow.operators import profile
 from shopflow.operators.kernel_model import RbfModel
 from shopflow.plans import explore, features, forecast, ingest
-from shopflow.sources.events import CLEAN_COLUMNS, load_clean_events, load_raw_events
+from shopflow.sources.events import CLEAN_COLUMNS, RAW_EVENT_SCHEMA, load_clean_events, load_raw_events
 from shopflow.sources.requests import parse_requests
 from shopflow.sources.sinks import write_csv
 from shopflow.sources.tables import FEATURE_SLOTS_SCHEMA
@@ -73,6 +73,12 @@ def test_columns_and_groups_without_values_keep_their_row(spark):
     assert {r.g: r.n for r in profile.box_stats(df, "g", "x").collect()} == {"a": 1, "b": 0}
 
 
+def test_event_types_without_prices_have_no_box(spark, tmp_path):
+    event = ("2023-11-01 10:00:00 UTC", "view", 1, 1, None, None, 2.0, 1, "s")
+    spark.createDataFrame([event, (event[0], "cart", *event[2:6], None, *event[7:])], RAW_EVENT_SCHEMA).write.parquet(f"{tmp_path}/store_events.parquet")
+    assert [r["event_type"] for r in explore.price_box_by_type(spark, str(tmp_path)).collect()] == ["view"]
+
+
 def test_slots_beyond_the_manifest_count_in_the_distance(spark):
     manifest = spark.createDataFrame([(0, "price"), (1, "brand_a")], FEATURE_SLOTS_SCHEMA)
     model = RbfModel(0.0, 1.0, 1.0, 0.0, np.array([1]), np.array([1.0]), np.array([0.0]), [np.array([7])], 2, manifest)

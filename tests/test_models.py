@@ -41,6 +41,26 @@ def test_margin_matches_brute_force_with_nulls(spark, tiny_model):
             assert r.m == pytest.approx(_brute_margin(tiny_model, (r.price - 10.0) / 2.0, slots), abs=1e-12)
 
 
+def test_large_model_from_stored_tables(spark, tmp_path):
+    """250,000 made-up vectors are stored, loaded and summed up block by block."""
+    rng = np.random.default_rng(4)
+    n = 250_000
+    spark.range(n).select(F.col("id").alias("sv_id"), (F.sin("id") / 100).alias("dual_coef"), F.cos("id").alias("price_scaled"),
+                          F.array((F.col("id") % 7).cast("int"), (7 + F.col("id") % 5).cast("int")).alias("flag_slots")
+                          ).write.parquet(f"{tmp_path}/support_vectors.parquet")
+    spark.createDataFrame([("price_mean", 0.0), ("price_std", 1.0), ("gamma", 0.5), ("intercept", 0.25)],
+                          "param string, value double").write.parquet(f"{tmp_path}/model_params.parquet")
+    spark.createDataFrame([(i, f"f{i}") for i in range(12)], "slot int, feature string").write.parquet(f"{tmp_path}/feature_slots.parquet")
+    model = RbfModel.load(spark, str(tmp_path))
+    rows = spark.createDataFrame([(float(z), int(b), int(c)) for z, b, c in zip(rng.normal(size=40), rng.integers(0, 7, 40), rng.integers(7, 12, 40))],
+                                 "z double, b int, c int")
+    ids = np.arange(n)
+    for r in rows.withColumn("m", model.margin(F.col("z"), F.col("b"), F.col("c"))).collect():
+        unlike = 2 * (ids % 7 != r.b) + 2 * (7 + ids % 5 != r.c)
+        want = 0.25 + np.sum(np.sin(ids) / 100 * np.exp(-0.5 * ((r.z - np.cos(ids)) ** 2 + unlike)))
+        assert r.m == pytest.approx(want, abs=1e-9)
+
+
 def test_model_round_trip(spark, tiny_model, tmp_path):
     tiny_model.save(spark, str(tmp_path / "m"))
     back = RbfModel.load(spark, str(tmp_path / "m"))
