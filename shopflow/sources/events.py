@@ -8,11 +8,12 @@ passed through untouched: no trimming, case change or filling.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopflow.functions.time import parse_event_time
+from shopflow.session import broadcast_small
 from shopflow.sources.sinks import NO_VALUE
 from shopflow.sources.tables import table_path
 
@@ -31,6 +32,7 @@ RAW_EVENT_SCHEMA = T.StructType([
 EVENT_COLUMNS = [f.name for f in RAW_EVENT_SCHEMA.fields]
 CLEAN_COLUMNS = EVENT_COLUMNS + ["hour"]
 ROW_ID = "_rid"
+CHUNK = "chunk"
 BAD_TIME = "bad_time"
 
 
@@ -48,14 +50,27 @@ def read_raw_events(spark: SparkSession, path: str, row_id: bool = False) -> Dat
     return df
 
 
+def with_chunks(raw: DataFrame, chunk_rows: int) -> DataFrame:
+    """Adds ``chunk``, from 0: the log in file order, cut every ``chunk_rows`` rows.
+
+    Row numbers are places in a file plus the rows of the files before it (by path), so nothing is sorted.
+    """
+    placed = raw.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    files = placed.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = broadcast_small(files.select("_file", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start")))
+    chunk = F.floor((F.col("_start") + F.col("_row")) / chunk_rows).cast("long")
+    return placed.join(starts, "_file").withColumn(CHUNK, chunk).drop("_file", "_row", "_start")
+
+
 def with_parsed_time(raw: DataFrame) -> DataFrame:
     return raw.withColumn("_ts", parse_event_time("event_time"))
 
 
 def clean_events(raw: DataFrame) -> DataFrame:
-    """Rows with a valid event time, parsed, plus ``hour``; ``_rid`` is kept when present."""
+    """Rows with a valid event time, parsed, plus ``hour``; ``_rid`` and ``chunk`` are kept when present."""
     parsed = with_parsed_time(raw).where(F.col("_ts").isNotNull())
-    extra = [ROW_ID] if ROW_ID in raw.columns else []
+    extra = [c for c in (ROW_ID, CHUNK) if c in raw.columns]
     cols: list[Column] = [F.col("_ts").alias("event_time")]
     cols += [F.col(c) for c in EVENT_COLUMNS[1:]]
     cols += [F.hour("_ts").cast("int").alias("hour")] + [F.col(c) for c in extra]
