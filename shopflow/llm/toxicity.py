@@ -2,7 +2,8 @@
 
 Two words are similar if they share subsequences of three letters; letters in between
 lower a subsequence's weight but do not break it, so ``idxiot`` and ``i.d.i.o.t`` stay
-close to ``idiot``. Landmark words span the Nystroem feature space in which the machine
+close to ``idiot``. Letters that stand alone in a row are read as one word, and digits
+beside letters as the letters that they resemble. Landmark words span the Nystroem feature space in which the machine
 is trained on the words of labelled documents. Its decision value is a weighted sum over
 subsequences, so the trained machine is kept as one table of weights and scores any word
 by lookups. A document is judged twice: by its worst passage, so that an insult counts the
@@ -45,16 +46,32 @@ STRETCH = 24
 SHORTEST = 3
 COST = 1.0
 NOT_LETTERS = re.compile(r"[^\w\s]|[\d_]")
+#: Digits between letters, and one at the start of a word, stand for letters that they resemble.
+RESEMBLING = str.maketrans("013457", "oieast")
+RESPELLED = re.compile(r"(?:[013457](?<=[^\W\d_].)[013457]*+|[013457](?<!\w.))(?=[^\W\d_])")
 
 
 def words_of(text: str) -> list[str]:
-    """Lower-case words, without whatever is no letter; long ones in overlapping stretches."""
-    words = []
-    for word in NOT_LETTERS.sub("", text.lower()).split():
+    """Lower-case words, without whatever is no letter; ``i d i o t`` and ``1d10t`` as one word, long ones in overlapping stretches."""
+    words, single = [], ""
+    text = RESPELLED.sub(lambda m: m[0].translate(RESEMBLING), text.lower())
+
+    def add(word: str) -> None:
         if len(word) <= STRETCH:
             words.append(word)
         else:
             words.extend(word[i:i + STRETCH] for i in range(0, len(word) - STRETCH // 2, STRETCH // 2))
+
+    for word in NOT_LETTERS.sub("", text).split():
+        if len(word) == 1:
+            single += word
+            continue
+        if single:
+            add(single)
+            single = ""
+        add(word)
+    if single:
+        add(single)
     return words
 
 
