@@ -3,7 +3,8 @@
 Texts become templates: numbers, names and units are replaced by typed placeholders.
 Windows of five template words are hashed and joined with those of the benchmark. What
 stood in the placeholders must then agree: along one alignment, the same value of the
-question always has the same counterpart in the document. A capitalised word that opens a
+question always has the same counterpart in the document; windows with a value that has
+several do not count. Names of several words are one placeholder. A capitalised word that opens a
 sentence may be a name or not, so windows that hold one are read both ways. The share of a
 question's windows that are found this way decides.
 """
@@ -34,7 +35,7 @@ BROADCAST_ROWS = 2_000_000
 #: Slots of the fixed-size table that spares most windows the join: one bit each.
 FILTER_BITS = 24
 
-#: Units of measure and currency, as they stand beside numbers.
+#: Units of measure and currency, as they stand behind numbers.
 UNITS = frozenset("""
     mm cm m km in inch inches ft foot feet yd yard yards mile miles mg g kg lb lbs oz ounce ounces pound pounds
     ton tons tonne tonnes ml cl l liter liters litre litres gallon gallons s sec second seconds min minute minutes
@@ -43,6 +44,15 @@ UNITS = frozenset("""
     meter meters metre metres kilometer kilometers kilometre kilometres centimeter centimeters gram grams kilogram
     kilograms
 """.split())
+#: Numbers that may be spelled out, with their digits. ``one`` is left out: it mostly is no number.
+SMALL_NUMBERS = """
+    two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen
+    nineteen
+""".split()
+TENS = "twenty thirty forty fifty sixty seventy eighty ninety".split()
+SPELLED = ({word: str(n) for n, word in enumerate(SMALL_NUMBERS, 2)}
+           | {ten + one: str(10 * t + n) for t, ten in enumerate(TENS, 2) for n, one in enumerate(["", "one", *SMALL_NUMBERS[:8]])}
+           | {"hundred": "100", "thousand": "1000", "million": "1000000"})
 NOT_WORD = re.compile(r"[\W_]+")
 PLAIN, NUMBER, UNIT, NAME = range(4)
 MULTIPLIERS = np.array([xxhash.xxh64_intdigest(bytes([k])) | 1 for k in range(64)], dtype=np.uint64)
@@ -101,17 +111,38 @@ def read_words(text: str) -> Words:
                  np.bitwise_or.reduceat(is_a[letters], first), is_a[end - 1])
 
 
-@lru_cache(maxsize=1)
-def unit_hashes() -> np.ndarray:
-    return np.sort(read_words(f" {' '.join(UNITS)} ").hash)
+@lru_cache(maxsize=2)
+def hashes_of(words: frozenset[str]) -> np.ndarray:
+    return np.sort(read_words(f" {' '.join(words)} ").hash)
 
 
-def word_kinds(words: Words) -> np.ndarray:
-    """Number, unit, name or plain word. Names are judged by their capital only."""
-    units = unit_hashes()
-    is_unit = units[np.minimum(np.searchsorted(units, words.hash), len(units) - 1)] == words.hash
+def is_among(words: Words, known: frozenset[str]) -> np.ndarray:
+    hashes = hashes_of(known)
+    return hashes[np.minimum(np.searchsorted(hashes, words.hash), len(hashes) - 1)] == words.hash
+
+
+def word_kinds(words: Words, text_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number, unit, name or plain word, and whether a word only continues the placeholder before it.
+
+    Units stand behind a number. Names are judged by their capital only.
+    """
+    spelled = is_among(words, frozenset(SPELLED))
+    is_number = (words.first & DIGIT > 0) | spelled
+    same_text = text_of[1:] == text_of[:-1]
+    measured = np.concatenate([[False], is_number[:-1] & same_text])
     is_name = (words.first & CAPITAL > 0) & (words.all & SMALL > 0)
-    return np.select([words.first & DIGIT > 0, is_unit, is_name], [NUMBER, UNIT, NAME], PLAIN)
+    kinds = np.select([is_number, measured & is_among(words, UNITS), is_name], [NUMBER, UNIT, NAME], PLAIN)
+    opens = np.concatenate([[True], (words.last[:-1] & STOP > 0) | ~same_text])
+    part = (kinds == NAME) & ~opens | spelled
+    continues = np.zeros(len(part), dtype=bool)
+    continues[1:] = part[1:] & part[:-1] & (kinds[1:] == kinds[:-1]) & (words.last[:-1] & LETTER > 0) & same_text
+    return kinds, continues
+
+
+def slot_value(text: str) -> str:
+    """What a placeholder replaced: without case and punctuation, spelled-out numbers in digits."""
+    value = NOT_WORD.sub("", text).lower()
+    return SPELLED.get(value, value)
 
 
 def template_windows(texts: list[str], known: np.ndarray | None = None, both_ways: bool = False) -> list[list[dict]]:
@@ -124,14 +155,22 @@ def template_windows(texts: list[str], known: np.ndarray | None = None, both_way
     out: list[list[dict]] = [[] for _ in texts]
     joined = "\n".join(["", *texts, ""])
     words = read_words(joined)
-    n = len(words.start) - WINDOW_WORDS + 1
-    if n < 1:
+    if len(words.start) < WINDOW_WORDS:
         return out
     ends = np.cumsum([len(t) + 1 for t in texts])
     text_of = np.searchsorted(ends, words.start, side="right") if len(texts) > 1 else np.zeros(len(words.start), np.int64)
+    kinds, continues = word_kinds(words, text_of)
+    if continues.any():
+        begins = np.flatnonzero(~continues)
+        ends_with = np.append(begins[1:], len(continues)) - 1
+        words = Words(words.start[begins], words.end[ends_with], words.hash[begins], words.first[begins],
+                      words.all[begins], words.last[ends_with])
+        kinds, text_of = kinds[begins], text_of[begins]
+    n = len(words.start) - WINDOW_WORDS + 1
+    if n < 1:
+        return out
     first_word = np.searchsorted(text_of, np.arange(len(texts)))
 
-    kinds = word_kinds(words)
     opens = np.concatenate([[True], (words.last[:-1] & STOP > 0) | (text_of[1:] != text_of[:-1])])
     openers = opens & (kinds == NAME)
     same_text = text_of[:n] == text_of[WINDOW_WORDS - 1:]
@@ -152,8 +191,7 @@ def template_windows(texts: list[str], known: np.ndarray | None = None, both_way
             use &= (known[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
         for i in np.flatnonzero(use).tolist():
-            slots = [NOT_WORD.sub("", joined[words.start[j]:words.end[j]]).lower()
-                     for j in range(i, i + WINDOW_WORDS) if read[j] != PLAIN]
+            slots = [slot_value(joined[words.start[j]:words.end[j]]) for j in range(i, i + WINDOW_WORDS) if read[j] != PLAIN]
             out[text_of[i]].append({"hash": int(window[i].astype(np.int64)), "at": int(i - first_word[text_of[i]]),
                                     "named": named, "slots": slots})
     return out
@@ -191,7 +229,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     columns are ignored. Returns ``doc_id``, ``item_id``, ``covered`` (share of the
     question's windows found, from 0.5) and ``changed`` (whether a number, name or unit
     differs). NULL and empty texts match nothing, nor do questions of fewer than five
-    words or without a window of three plain words. Rows that repeat an id count as one
+    words (a name counts as one) or without a window of three plain words. Rows that repeat an id count as one
     text. Empty tables give an empty result.
     """
     asked = stored(windows_of(benchmark.filter(F.col("item_id").isNotNull()), "item_id")
@@ -203,20 +241,21 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     aligned = (windows_of(docs.filter(F.col("doc_id").isNotNull()), "doc_id", window_filter(asked))
                .join(broadcast_below(asked, BROADCAST_ROWS), "hash")
                .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
-               .agg(F.collect_set(F.when(~named, F.col("item_at"))).alias("found"),
-                    F.array_distinct(F.flatten(F.collect_set(F.when(~named, pairs)))).alias("slots"),
+               .agg(F.collect_set(F.when(~named, F.struct("item_at", pairs.alias("pairs")))).alias("plain"),
                     F.collect_set(F.when(named, F.struct("item_at", pairs.alias("pairs")))).alias("named")))
-    one_way = F.size(F.array_distinct(F.transform("slots", lambda s: s["a"]))) == F.size("slots")
-    # Sentence openers read as names must agree with the other slots, or else among themselves;
-    # a window where they do not is not found this way, but does not speak against the others.
+    # Windows where a value of the question has another counterpart than elsewhere are not found this way, but
+    # do not speak against the others. Sentence openers read as names must agree with the other slots, or else
+    # among themselves.
+    slots_of = lambda windows: F.array_distinct(F.flatten(F.transform(windows, lambda w: w["pairs"])))
     differs = lambda among, s: F.exists(among, lambda t: (t["a"] == s["a"]) & (t["b"] != s["b"]))
+    without = lambda windows, wrong: F.filter(windows, lambda w: ~F.exists(w["pairs"], lambda s: F.array_contains(wrong, s)))
     settled = lambda s: F.exists("slots", lambda t: t["a"] == s["a"])
-    aligned = (aligned.filter(one_way)
-               .withColumn("openers", F.array_distinct(F.flatten(F.transform("named", lambda w: w["pairs"]))))
+    aligned = (aligned.withColumn("slots", slots_of("plain"))
+               .withColumn("wrong", F.filter("slots", lambda s: differs("slots", s)))
+               .withColumn("plain", without("plain", F.col("wrong"))).withColumn("openers", slots_of("named"))
                .withColumn("wrong", F.filter("openers", lambda s: differs("slots", s) | ~settled(s) & differs("openers", s)))
-               .withColumn("named", F.filter("named", lambda w: ~F.exists(w["pairs"], lambda s: F.array_contains("wrong", s))))
-               .withColumn("found", F.array_union("found", F.transform("named", lambda w: w["item_at"])))
-               .withColumn("slots", F.array_union("slots", F.flatten(F.transform("named", lambda w: w["pairs"])))))
+               .withColumn("windows", F.concat("plain", without("named", F.col("wrong"))))
+               .withColumn("slots", slots_of("windows")).withColumn("found", F.transform("windows", lambda w: w["item_at"])))
     changed = F.exists("slots", lambda s: s["a"] != s["b"])
     covered = F.size(F.array_distinct(F.flatten(F.collect_set("found")))) / F.first("n_windows")
     return (aligned.join(sizes, "item_id")
