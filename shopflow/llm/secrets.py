@@ -3,8 +3,9 @@
 The credentials found by the patterns are the labelled examples. Their prefix tree is
 merged state by state wherever two states continue alike within statistical bounds,
 which leaves a probabilistic automaton of the credentials' formats. A second automaton
-is learnt from ordinary long words. Every other long token is a candidate; it is
-reported if the first automaton explains it better than the second.
+is learnt from long words without a digit. Every other long token is a candidate, those
+words too; it is reported if the first automaton explains it better than the second.
+What is stored on the way are places and formats, never the credentials.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from itertools import accumulate
 from math import log, sqrt
+from zlib import crc32
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +29,7 @@ KINDS = ("assign", "access", "hex")
 ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-#: Tokens that may be credentials; those without a digit serve as ordinary words.
+#: Tokens that may be credentials; those without a digit also serve as examples of ordinary words.
 TOKEN = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
 #: Examples of each kind that an automaton is inferred from, the first by a hash.
 EXAMPLES = 1_000
@@ -35,11 +37,14 @@ EXAMPLES = 1_000
 RISK = 0.01
 UNSEEN = 1e-4
 
-FOUND = "array<struct<kind:string,start:int,end:int,value:string>>"
+#: Examples of one format are told apart by a mark of so few values that it gives no credential away.
+MARKS = 1 << 12
+
+FOUND = "array<struct<kind:string,start:int,end:int,form:string,mark:int>>"
 
 
 def scan(text: str) -> list[tuple[str, int, int, str]]:
-    """Pattern matches in ``text``, and its other long tokens as ``candidate`` or ``word``."""
+    """Pattern matches in ``text``, and its other long tokens as ``candidate``."""
     found = [("assign", *m.span(), m[1]) for m in ASSIGN.finditer(text) if len(m[1]) >= 8]
     found += [("access", *m.span(), m[0]) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span(), m[0]) for m in HEX.finditer(text)]
@@ -48,7 +53,7 @@ def scan(text: str) -> list[tuple[str, int, int, str]]:
     for m in TOKEN.finditer(text):
         before = bisect_left(taken, (m.end(),))
         if not before or reach[before - 1] <= m.start():
-            found.append(("candidate" if any(c.isdigit() for c in m[0]) else "word", *m.span(), m[0]))
+            found.append(("candidate", *m.span(), m[0]))
     return found
 
 
@@ -139,32 +144,33 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     """Secrets in every whole text of ``docs`` (``doc_id``, ``text``; other columns are ignored).
 
     Returns ``doc_id`` and ``secrets``, an array of kind, start, end (code points, end
-    exclusive) and value, by start and then kind. Kind ``format`` marks tokens found by
+    exclusive), form (:func:`format_of`) and mark, by start and then kind. Kind ``format`` marks tokens found by
     the inferred formats alone. NULL and empty texts have none. If the patterns find
     nothing anywhere, there are no examples and no formats. Rows that repeat an id are
     each returned; an empty table gives an empty result.
     """
     ship_package(docs.sparkSession)
 
+    def span(kind: str, start: int, end: int, value: str) -> dict:
+        return {"kind": kind, "start": start, "end": end, "form": format_of(value), "mark": crc32(value.encode()) % MARKS}
+
     @F.pandas_udf(FOUND)
     def scan_all(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([[dict(zip(("kind", "start", "end", "value"), f)) for f in scan(t)] for t in texts])
+            yield pd.Series([[span(*f) for f in scan(t)] for t in texts])
 
-    # One ordinary word in 64 is example enough.
-    spare = lambda s: (s["kind"] == "word") & (F.xxhash64(s["value"]) % 64 != 0)
-    found = stored(docs.select("doc_id", scan_all(F.coalesce("text", F.lit(""))).alias("found"))
-                   .select("doc_id", F.filter("found", lambda s: ~spare(s)).alias("found")))
-    values = found.select(F.explode("found").alias("s")).select("s.kind", "s.value").filter("kind <> 'candidate'")
+    found = stored(docs.select("doc_id", scan_all(F.coalesce("text", F.lit(""))).alias("found")))
+    is_word = (F.col("kind") == "candidate") & ~F.col("form").contains("9")
+    values = (found.select(F.explode("found").alias("s")).select("s.kind", "s.form", "s.mark")
+              .withColumn("kind", F.when(is_word, "word").otherwise(F.col("kind"))).filter("kind <> 'candidate'"))
     models = {}
     for kind in (*KINDS, "word"):
-        examples = (values.filter(F.col("kind") == kind).select("value").distinct()
-                    .orderBy(F.xxhash64("value"), "value").limit(EXAMPLES).toPandas()["value"])
+        examples = (values.filter(F.col("kind") == kind).select("form", "mark").distinct()
+                    .orderBy(F.xxhash64("form", "mark"), "form", "mark").limit(EXAMPLES).toPandas()["form"])
         if len(examples):
-            models[kind] = Automaton([format_of(v) for v in examples])
+            models[kind] = Automaton(examples.tolist())
 
-    def is_credential(value: str) -> bool:
-        form = format_of(value)
+    def is_credential(form: str) -> bool:
         known = max((models[k].likelihood(form) for k in KINDS if k in models), default=log(UNSEEN))
         return known > (models["word"].likelihood(form) if "word" in models else log(UNSEEN) / 2)
 
@@ -173,9 +179,10 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     @F.pandas_udf(FOUND)
     def judge(rows: pd.Series) -> pd.Series:
         out = []
+        fits = {form: is_credential(form) for form in {s["form"] for spans in rows for s in spans if s["kind"] == "candidate"}}
         for spans in rows:
             kept = [s | {"kind": "format"} if s["kind"] == "candidate" else s for s in spans
-                    if s["kind"] in KINDS or s["kind"] == "candidate" and is_credential(s["value"])]
+                    if s["kind"] in KINDS or s["kind"] == "candidate" and fits[s["form"]]]
             out.append(sorted(kept, key=lambda s: (s["start"], order[s["kind"]])))
         return pd.Series(out)
 
