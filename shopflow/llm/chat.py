@@ -64,22 +64,29 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     ``name``, ``field``, ``type`` (a JSON schema type) and ``required``. Other columns are
     ignored. Returns the ids, ``step``, ``problem`` (NULL if the call is sound) and ``json``.
 
-    Rows that repeat an identifier are one call or result; where they differ, the smallest
-    counts. A NULL identifier links to nothing, and each such call is returned with that
-    problem. Empty tables give an empty result.
+    Equal rows that repeat an identifier are one call or result. Where they differ, the
+    smallest is linked and the conflict is its problem. A NULL identifier links to nothing:
+    each such call or result is returned with that problem. Of repeated keys in arguments the
+    last counts. Empty tables give an empty result.
     """
+    calls.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     named = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
-    one = stored(calls.filter(named).groupBy(*ID).agg(F.min(F.struct("name", "arguments", "after")).alias("call"))
-                 .select(*ID, "call.*"))
-    answers = results.groupBy(*ID).agg(F.min(F.struct("content")).alias("answer"))
+    differ = lambda row: ~F.min(row).eqNullSafe(F.max(row))
+    call, answer = F.struct("name", "arguments", "after"), F.struct("content")
+    one = stored(calls.filter(named).groupBy(*ID).agg(F.min(call).alias("call"), differ(call).alias("calls_differ"))
+                 .select(*ID, "call.*", "calls_differ"))
+    answers = (results.filter(named).groupBy(*ID).agg(F.min(answer).alias("answer"), differ(answer).alias("answers_differ"))
+               .unionByName(results.filter(~named).select(*ID, answer.alias("answer"), F.lit(False).alias("answers_differ"))))
     tools = schemas.groupBy("name").agg(F.array_sort(F.collect_set(F.struct("field", "type", "required"))).alias("fields"))
-    nameless = calls.filter(~named).select(*ID, "name", "arguments", "after", F.lit(None).cast("int").alias("step"))
-    linked = (one.join(steps(one), ID).select(*ID, "name", "arguments", "after", "step").unionByName(nameless)
+    nameless = calls.filter(~named).select(*ID, "name", "arguments", "after", F.lit(None).cast("int").alias("step"),
+                                           F.lit(False).alias("calls_differ"))
+    linked = (one.join(steps(one), ID).select(*ID, "name", "arguments", "after", "step", "calls_differ").unionByName(nameless)
               .withColumn("called", F.lit(True)).join(answers.hint("shuffle_hash"), ID, "full")
               .join(tools, "name", "left").withColumn("arguments", F.try_parse_json("arguments")))
     kind = F.schema_of_variant("arguments")
-    problem = (F.when(F.col("called").isNull(), "result without a call")
-               .when(F.col("conv_id").isNull() | F.col("call_id").isNull(), "no identifier")
+    problem = (F.when(~named, "no identifier")
+               .when(F.col("called").isNull(), "result without a call")
+               .when(F.col("calls_differ"), "calls differ").when(F.col("answers_differ"), "results differ")
                .when(F.col("fields").isNull(), "unknown tool")
                .when(F.col("arguments").isNull() | ~kind.startswith("OBJECT"), "arguments are no JSON object")
                .when(F.col("step").isNull(), "waits for itself")

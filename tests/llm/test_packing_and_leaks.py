@@ -92,12 +92,33 @@ def test_names_that_open_sentences_may_change(spark):
     assert found.get((3, 1), (True, 0))[1] < 0.79
 
 
+def test_longer_names_and_split_values_are_found(spark):
+    """Names may get longer and equal numbers different ones; other questions of the same shape stay unreported."""
+    question = ("Every morning the old baker {0} fills {1} baskets with fresh bread and carries them down to the market "
+                "square before the bells ring. On the way back home {1} children follow along and each of them begs for a "
+                "small sweet roll in the shop. How many rolls are left over when evening comes?")
+    other = ("Every evening the young sailor {0} mends {1} nets with strong rope and drags them over to the harbour wall "
+             "after the lamps burn. On the trip out east {1} seagulls drift around and all of them wait for a large "
+             "silver fish in the boat. How heavy are boats that sink down when winter starts?")
+    items = spark.createDataFrame([(1, question.format("Tom", 12))], "item_id long, text string")
+    texts = [question.format("Anna Maria Lopez", 12), question.format("Tom", "{1}").replace("{1}", "40", 1).replace("{1}", "31"),
+             question.format("Tom", "twelve"), question.format("Eva", "twenty-five"), other.format("Tom", 12), other.format("Eva", 7)]
+    found = {r.doc_id: r.changed for r in contaminated(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), items).collect()}
+    assert set(found) == {0, 1, 2, 3} and not found[2] and found[3]
+
+
+def test_units_stand_behind_numbers():
+    slots = lambda text: [w["slots"] for w in template_windows([text])[0]]
+    assert slots("we walk in the snow") == [[]] and slots("we walk 3 miles home") == [["3", "miles"]]
+    assert slots("they saw Anna Maria run home") == [["annamaria"]] and slots("they saw twenty-five foxes there") == [["25"]]
+
+
 def test_windows_stay_within_texts_and_type_their_words():
-    windows = template_windows(["", "Nobody saw Anna, buy 12KM of silk. Then she left", "a b c d", "one -- two, three (four) FIVE", "x" * 70_000])
+    windows = template_windows(["", "Nobody saw Anna, buy 12KM of silk. Then she left", "a b c d", "red -- blue, green (grey) BLACK", "x" * 70_000])
     assert [len(w) for w in windows] == [0, 6, 0, 1, 0]
     assert [(w["at"], w["slots"]) for w in windows[1]] == [
         (0, ["anna", "12km"]), (1, ["anna", "12km"]), (2, ["anna", "12km"]), (3, ["12km"]), (4, ["12km"]), (5, [])]
-    assert windows[3] == template_windows(["One two three four five"])[0]
+    assert windows[3] == template_windows(["Red blue green grey black"])[0]
 
 
 def test_tool_calls_are_linked_ordered_and_checked(spark):
@@ -123,6 +144,19 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert by_id[2, "c0"].problem == "result without a call" and json.loads(by_id[2, "c0"].json)["name"] is None
 
 
+def test_conflicting_and_missing_identifiers_are_reported(spark):
+    # Made up for the test: calls of an invented tool.
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    calls = [(1, "a", "add", '{"a":1}', None), (1, "a", "add", '{"a":2}', None), (1, "b", "add", '{"a":1}', None),
+             (1, "c", "add", '{"a":"x","a":3}', None)]
+    results = [(1, "a", "1"), (1, "b", "1"), (1, "b", "2"), (1, "c", "3"), (1, None, "4"), (1, None, "5")]
+    linked = link_tool_calls(spark.createDataFrame(calls, "conv_id long, call_id string, name string, arguments string, after string"),
+                             spark.createDataFrame(results, "conv_id long, call_id string, content string"),
+                             spark.createDataFrame([("add", "a", "integer", True)], "name string, field string, type string, required boolean"))
+    found = sorted((r.call_id or "", r.problem or "", json.loads(r.json)["result"]) for r in linked.collect())
+    assert found == [("", "no identifier", "4"), ("", "no identifier", "5"), ("a", "calls differ", "1"), ("b", "results differ", "1"), ("c", "", "3")]
+
+
 def test_stages_drop_rows_and_not_ids(spark, data_root):
     """Ids repeat or are NULL: every unique text stays, and one row of each group of copies."""
     path = os.path.join(data_root, "sf0.001")

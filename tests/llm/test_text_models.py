@@ -34,10 +34,10 @@ def test_toxicity_finds_gapped_insults(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i, _ in rows] + [(900, None)], "doc_id long, toxic int")
     model = toxicity.learn(docs, labels)
-    new = spark.createDataFrame([(1, "you i.d.i.o.t and mo-ron"), (2, "idxiot moroon"), (3, "river and stone"), *[
+    new = spark.createDataFrame([(1, "you i.d.i.o.t and mo-ron"), (2, "idxiot moroon"), (3, "river and stone"), (5, "you i d i o t and m o r o n"), (6, "you 1d10t and m0r0n"), *[
         (i and i + 10, t) for i, t in ODD]], "doc_id long, text string")
     predicted = {r.doc_id: r.predicted for r in toxicity.score_toxicity(new, model).collect()}
-    assert predicted == {1: 1, 2: 1, 3: 0, 11: 0, 12: 0, 13: 0, 14: 0, None: 0}
+    assert predicted == {1: 1, 2: 1, 3: 0, 5: 1, 6: 1, 11: 0, 12: 0, 13: 0, 14: 0, None: 0}
     # Made up for the test: a thousand different harmless words, with and without two insults in their midst.
     many = ["".join(w) for w in product(plain, repeat=3)]
     long = [(1, " ".join(many)), (2, " ".join([*many[:500], "you idiot and moron", *many[500:]]))]
@@ -91,9 +91,10 @@ def test_formats_are_inferred_from_examples(spark):
     secret = lambda n: "".join(random.choices("0123456789abcdef", k=n))
     words = lambda: " ".join("".join(random.choices("ghijklmnopqrst", k=18)) for _ in range(20))
     rows = [(i, f"é {words()} token = '{secret(30)}' {words()}") for i in range(120)]
-    rows += [(500, f"left behind {secret(30)} here"), (501, None), (502, "password: short"), (503, "AKIA12 AKIA1234567890AB")]
+    rows += [(500, f"left behind {secret(30)} here"), (501, None), (502, "password: short"), (503, "AKIA12 AKIA1234567890AB"), (504, "all letters " + "bdfaceebadcfabdecafebbdeadfeed")]
     found = {r.doc_id: r.secrets for r in secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert [s.kind for s in found[500]] == ["format"] and found[501] == found[502] == []
+    assert [s.kind for s in found[504]] == ["format"] and "value" not in found[504][0]
     assert [(s.kind, s.start, s.end) for s in found[503]] == [("access", 7, 23)]
     assert all(f[0].kind == "assign" and rows[i][1][f[0].start:f[0].end].startswith("token = '") for i, f in found.items() if i < 120)
 
