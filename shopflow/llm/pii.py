@@ -43,8 +43,6 @@ NATIONAL = (r"^(?:(?:\([2-9][0-9]{2}\)\x20?|[2-9][0-9]{2}[\x20.-])[0-9]{3}[\x20.
 CONTEXT = 16
 #: Matches of a text that are handled together.
 BLOCK = 128
-#: Proposals that the trees learn from, the first by a hash; a quarter of them calibrates the cut.
-SAMPLE_SPANS = 20_000
 TREES, DEPTH = 10, 4
 LEAST_PRECISION = 0.9
 FEATURES = ("length", "digits", "letters", "at", "dots", "dashes", "spaces", "brackets", "plus", "groups",
@@ -189,18 +187,21 @@ def trees_as_column(model: GBTClassificationModel, row: Column) -> Column:
 
 
 def learn_trees(found: DataFrame) -> tuple[GBTClassificationModel, float] | None:
-    """Fit the trees and their cut on the proposals in ``found``; None if these are not of both kinds."""
-    sample = stored(found.select("doc_id", F.explode("loose").alias("s"))
-                    .filter("s.label IS NOT NULL").withColumn("draw", F.xxhash64("doc_id", "s.start", "s.value")).orderBy("draw").limit(SAMPLE_SPANS)
-                    .select("s.features.*", F.col("s.label").alias("label"),
-                            (F.pmod(F.hash("draw"), F.lit(4)) == 0).alias("held")))
-    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(sample)
+    """Fit the trees on three quarters of the proposals in ``found`` and their cut on the rest; None if these are not of both kinds.
+
+    Proposals with the same features and label count as one row with their number as its weight.
+    """
+    alike = stored(found.select("doc_id", F.explode("loose").alias("s")).filter("s.label IS NOT NULL")
+                   .select("s.features.*", F.col("s.label").alias("label"),
+                           (F.pmod(F.hash(F.xxhash64("doc_id", "s.start", "s.value")), F.lit(4)) == 0).alias("held"))
+                   .groupBy(*FEATURES, "label", "held").agg(F.count("*").cast("double").alias("n")))
+    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(alike)
     learnt = rows.filter("NOT held")
     if learnt.select("label").distinct().count() < 2:
         return None
-    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1).fit(learnt)
-    judged = (model.transform(rows.filter("held")).select(vector_to_array("probability")[1].alias("p"), "label")
-              .groupBy(F.round("p", 2).alias("p")).agg(F.sum("label").alias("right"), F.count("*").alias("n"))
+    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1, weightCol="n").fit(learnt)
+    judged = (model.transform(rows.filter("held")).select(vector_to_array("probability")[1].alias("p"), "label", "n")
+              .groupBy(F.round("p", 2).alias("p")).agg(F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("n"))
               .orderBy(F.desc("p")).toPandas())
     precise = judged["p"][judged["right"].cumsum() / judged["n"].cumsum() >= LEAST_PRECISION]
     return model, max(0.5, float(precise.min()) if len(precise) else 1.0)

@@ -6,6 +6,7 @@ import hashlib
 import re
 import time
 
+from shopflow.llm import pii
 from shopflow.llm.pii import find_personal_data, personal_data_digests
 from shopflow.llm.storage import read_table
 
@@ -71,3 +72,13 @@ def test_time_grows_with_the_number_of_matches(spark):
         seconds[n] = time.perf_counter() - begun
         assert len(found) == n and all(text[s.start:s.end].count(".") == 3 for s in found)
     assert seconds[40_000] < seconds[1000] + 30
+
+
+def test_trees_learn_from_all_proposals(spark, monkeypatch):
+    kept, stored = [], pii.stored
+    monkeypatch.setattr(pii, "stored", lambda df: kept.append(stored(df)) or kept[-1])
+    features = ", ".join(f"'{name}', CAST(id % 2 AS DOUBLE)" for name in pii.FEATURES)
+    found = spark.range(21_000).selectExpr("id AS doc_id", f"""array(named_struct('start', 0, 'value', 'x',
+        'features', named_struct({features}), 'label', CAST(id % 2 AS DOUBLE))) AS loose""")
+    assert pii.learn_trees(found) is not None
+    assert kept[0].agg({"n": "sum"}).first()[0] == 21_000
