@@ -21,8 +21,6 @@ RULES = {"org/": ALLOW, "example.org/es/": BLOCK, "example.org/en/1": BLOCK, "co
 
 #: Characters in the longest context, with the one that follows.
 LONGEST = 5
-#: Different URLs decided by rules that calibrate the cut, the first by a hash. The models learn from all.
-SAMPLE_URLS = 50_000
 #: Times a context must have been seen to be kept, and the weight of the shorter context.
 LEAST_SEEN, SMOOTHING = 4, 2.0
 BROADCAST_ROWS = 500_000
@@ -131,9 +129,9 @@ def filter_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     urls = spread_rows(urls)
     labelled = urls.select("body", F.explode("accepted").alias("accepted"))
     ratios = learn_ratios(labelled)
-    sample = stored(labelled.orderBy(F.xxhash64("body"), "body", "accepted").limit(SAMPLE_URLS))
-    cut = best_cut(mean_ratio(sample, ratios, "accepted"))
-    scores = stored(mean_ratio(urls.filter("undecided"), ratios))
+    scored = stored(mean_ratio(urls, ratios, "undecided", "accepted"))
+    cut = best_cut(scored.select("score", F.explode("accepted").alias("accepted")))
+    scores = scored.filter("undecided").select("body", "score")
     score = F.when(F.col("decided").isNull(), F.coalesce("score", F.lit(0.0)))
     return (judged.join(scores, "body", "left")
             .select("page_id", "host", "path", "rule",

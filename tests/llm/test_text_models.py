@@ -71,8 +71,17 @@ def test_url_models_learn_from_all_decided_urls(spark, monkeypatch):
     pages = spark.createDataFrame([*pages, (900, "https://other.org/casino/5"), (901, "https://other.org/news/5")], "page_id long, url string")
     scores = lambda: {r.page_id: round(r.score, 9) for r in url_filter.filter_urls(pages, rules).filter("rule IS NULL").collect()}
     of_all = scores()
-    monkeypatch.setattr(url_filter, "SAMPLE_URLS", 10)
-    assert scores() == of_all
+    calibrating, best_cut = [], url_filter.best_cut
+    monkeypatch.setattr(url_filter, "best_cut", lambda scored: calibrating.append(scored.count()) or best_cut(scored))
+    assert scores() == of_all and calibrating == [120]
+
+
+def test_all_decided_urls_calibrate_the_cut(spark, monkeypatch):
+    calibrating = []
+    monkeypatch.setattr(url_filter, "best_cut", lambda scored: calibrating.append(scored.count()) or 0.0)
+    pages = spark.range(51_000).selectExpr("id AS page_id", "concat('https://a.b/', id) AS url")
+    url_filter.filter_urls(pages, {"a.b/": "allow"})
+    assert calibrating == [51_000]
 
 
 def test_urls_that_differ_in_case_are_each_judged(spark):
