@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shopflow.functions.time import parse_event_time
 from shopflow.operators import profile, series
 from shopflow.operators.features import feature_manifest, fit_standard, with_slots
+from shopflow.sources import sinks
 from shopflow.sources.events import RAW_EVENT_SCHEMA, clean_events, quarantined_events
 
 # Made-up events: 'cart' and 'view' rows, one missing brand/category pair, one bad time.
@@ -95,3 +96,11 @@ def test_slots_ignore_case_and_unknown_levels(spark, raw):
         .withColumn("category_code", F.lit(None).cast("string"))
     got = [r.brand_slot for r in with_slots(probe, manifest, "brand", "category_code").collect()]
     assert sorted(got, key=lambda v: (v is None, v)) == [2, 4, None, None]
+
+
+def test_csv_files_stay_small_enough_for_one_task(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(sinks, "CSV_FILE_ROWS", 10)
+    rows = spark.range(35).selectExpr("id", "concat('a\\n', id) AS text").coalesce(1)
+    sinks.write_csv(rows, str(tmp_path / "log"))
+    assert len(list((tmp_path / "log").glob("*.csv"))) == 4
+    assert sinks.read_csv(spark, str(tmp_path / "log"), rows.schema).exceptAll(rows).count() == 0
