@@ -18,6 +18,8 @@ from shopflow.operators.ordering import exact_quantiles
 
 #: Groups up to which a row per group is broadcast.
 FEW_GROUPS = 100_000
+#: Whole rows that a task compares with each other.
+ROWS_PER_TASK = 500_000
 
 
 def _scalar_row(df: DataFrame) -> dict:
@@ -38,9 +40,14 @@ def null_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
 
 
 def duplicate_count(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """(rows, distinct_rows, duplicates); NULLs compare equal, nothing is removed."""
+    """(rows, distinct_rows, duplicates); NULLs compare equal, nothing is removed.
+
+    Rows are dealt out by their content first, to more tasks the more rows there are, so that
+    the different rows which a task holds stay bounded.
+    """
     cols = list(cols or df.columns)
-    groups = df.groupBy(*cols).count()
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, df.count() // ROWS_PER_TASK + 1)
+    groups = df.repartition(tasks, *cols).groupBy(*cols).count()
     return groups.agg(F.sum("count").cast("bigint").alias("rows"),
                       F.count(F.lit(1)).cast("bigint").alias("distinct_rows")) \
         .withColumn("duplicates", F.col("rows") - F.col("distinct_rows"))

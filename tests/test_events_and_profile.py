@@ -98,6 +98,14 @@ def test_slots_ignore_case_and_unknown_levels(spark, raw):
     assert sorted(got, key=lambda v: (v is None, v)) == [2, 4, None, None]
 
 
+def test_rows_of_a_duplicate_search_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(profile, "ROWS_PER_TASK", 10)
+    rows = spark.range(300).selectExpr("id % 200 AS a", "IF(id % 200 = 7, NULL, 'x') AS b")
+    found = profile.duplicate_count(rows)
+    assert tuple(found.first()) == (300, 200, 100)
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_csv_files_stay_small_enough_for_one_task(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(sinks, "CSV_FILE_ROWS", 10)
     rows = spark.range(35).selectExpr("id", "concat('a\\n', id) AS text").coalesce(1)
