@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shopflow.operators.kernel_model import RbfModel
 from shopflow.operators.metrics import pr_curve, roc_auc, roc_curve
-from shopflow.operators.svm import fit_rbf_svm
+from shopflow.operators.svm import distinct_rows, fit_rbf_svm
 from shopflow.sources.requests import parse_requests
 
 
@@ -128,6 +128,12 @@ def test_trained_margins_are_close_to_an_exact_kernel_solution(spark):
     assert np.abs(margins[:100] - exact).max() < 0.2
 
 
+def test_repeated_training_rows_are_kept_once(spark):
+    rows = spark.range(40).selectExpr("CAST(id % 2 AS INT) AS label", "false AS synthetic", "CAST(id % 4 AS DOUBLE) AS price_scaled",
+                                      "map('brand_a', 1.0D) AS flags")
+    assert sorted((r.price_scaled, r.copies) for r in distinct_rows(rows).collect()) == [(0, 10), (1, 10), (2, 10), (3, 10)]
+
+
 def test_curves_of_ties_and_empty_input(spark):
     rows = spark.createDataFrame([(1, 0.9), (0, 0.9), (1, 0.5), (0, 0.1)], "label int, score double")
     assert roc_auc(rows, "label", "score").first()["auc"] == pytest.approx(0.625)
