@@ -52,6 +52,16 @@ def scored(spark):
                                  "label int, score double").withColumn("pred", (F.col("score") > 0).cast("int"))
 
 
+def test_predictions_of_a_confusion_matrix_are_made_once(spark):
+    """A costly prediction of grouped rows is not made again for every row that goes into the groups."""
+    guess = F.pandas_udf(lambda x: x % 2, "long")
+    grouped = spark.range(40).groupBy((F.col("id") % 4).alias("g")).agg(F.count("*").alias("w"))
+    matrix = metrics.confusion_matrix(grouped.select(F.lit(1).alias("label"), guess("g").alias("pred"), "w"), "label", "pred", "w")
+    assert {(r.label, r.prediction): r.n for r in matrix.collect()} == {(0, 0): 0, (0, 1): 0, (1, 0): 20, (1, 1): 20}
+    plan = matrix._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_confusion_and_auc(scored):
     cells = {(r.label, r.prediction): r.n for r in metrics.confusion_matrix(scored, "label", "pred").collect()}
     assert cells == {(0, 0): 2, (0, 1): 1, (1, 0): 1, (1, 1): 2}
