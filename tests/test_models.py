@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from shopflow.operators import kernel_model
 from shopflow.operators.kernel_model import RbfModel
 from shopflow.operators.metrics import pr_curve, roc_auc, roc_curve
 from shopflow.operators.svm import distinct_rows, fit_rbf_svm
@@ -61,6 +65,21 @@ def test_large_model_from_stored_tables(spark, tmp_path):
         assert r.m == pytest.approx(want, abs=1e-9)
 
 
+def test_margins_take_less_work_than_rows_times_vectors(monkeypatch):
+    """Made-up rows and vectors: far fewer exponentials than pairs, and the margins of every pair summed."""
+    rng = np.random.default_rng(5)
+    price, weight, slot = rng.normal(size=2_000), rng.normal(size=2_000), rng.integers(0, 9, 2_000)
+    curves = SimpleNamespace(value=kernel_model._gauss_curves(weight, price, np.array([slot], dtype=np.int32), 0.4))
+    z, asked = rng.normal(size=5_000), rng.integers(0, 9, 5_000)
+    want = 0.5 + np.exp(-0.4 * ((z[:, None] - price) ** 2 + 2 * (asked[:, None] != slot))) @ weight
+    counted, exp = [], np.exp
+    monkeypatch.setattr(np, "exp", lambda x: counted.append(np.size(x)) or exp(x))
+    margins = kernel_model._margin_udf(curves, 0.4, 0.5).func
+    got = next(margins(iter([(pd.Series(z), pd.Series(asked), pd.Series([None] * len(z), dtype="float64"))])))
+    assert np.abs(got - want).max() < 1e-11
+    assert sum(counted) < len(z) * len(price) / 20
+
+
 def test_model_round_trip(spark, tiny_model, tmp_path):
     tiny_model.save(spark, str(tmp_path / "m"))
     back = RbfModel.load(spark, str(tmp_path / "m"))
