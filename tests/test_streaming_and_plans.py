@@ -57,6 +57,18 @@ def test_stream_ingest_neither_loses_nor_repeats(spark, landing):
     assert clean.count() == clean_events(src).count()
 
 
+def test_stream_ingest_reads_a_file_in_small_tasks(spark, tmp_path):
+    """Made-up events of one day and one file: several tasks write them, none holding more than its share."""
+    spark.range(20_000).selectExpr("'2023-11-05 12:00:00 UTC' AS event_time", "id * 7919 % 100003 AS product_id").coalesce(1).write.option(
+        "parquet.block.size", 16_384).parquet(f"{tmp_path}/in")
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    stream = spark.readStream.schema(RAW_EVENT_SCHEMA).parquet(f"{tmp_path}/in")
+    ingest_stream(stream, f"{tmp_path}/clean", f"{tmp_path}/bad", f"{tmp_path}/chk", task_bytes="32k")
+    stored = spark.read.parquet(f"{tmp_path}/clean")
+    assert stored.count() == 20_000 and len(stored.inputFiles()) > 1
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == usual
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
